@@ -7,9 +7,10 @@ scientific literal such as ``1``, ``-0.5``, ``.5`` or ``1.0e-05``. It is a
 sign: ``NaN``, ``inf``, ``-Infinity``. Anything else (empty text, ``abc``,
 Java-only forms such as ``1d`` or ``0x1p3``) is not a number.
 
-Validation joins the fields of a row with a NUL separator and tests the whole
-row against one regular expression, instead of one test per field. Atomic
-groups keep the match linear in the text length.
+A row of many fields is judged through an array of per-field codes made by
+one small lambda (``transform``), so the plan stays the same size however
+wide the row is; a wide row of separate expressions would make every
+micro-batch of a stream slow to plan.
 """
 
 from __future__ import annotations
@@ -17,57 +18,79 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PAD = r"[ \t\r\n]*"
-NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-NON_FINITE = r"[+-]?(?i:nan|inf|infinity)"
-_SEP = "\u0000"
+# Characters a decimal or scientific literal may contain.
+NUMBER_CHARS = "0123456789.eE+-"
+# Spellings of NaN and infinity, compared lower-cased.
+NON_FINITE_SPELLINGS = ["nan", "+nan", "-nan", "inf", "+inf", "-inf", "infinity", "+infinity", "-infinity"]
 
+# Codes of a field: finite number, NaN or infinity, not a number.
+FINITE = 0
+NON_FINITE = 1
+NOT_A_NUMBER = 2
 
-def _one(token: str) -> str:
-    return f"{_PAD}(?>{token}){_PAD}"
+_WHITE = " \t\r\n"
+_INF = float("inf")
 
 
-def _row_pattern(token: str, count: int) -> str:
-    one = _one(token)
-    if count == 1:
-        return f"^{one}$"
-    return f"^(?:{one}{_SEP}){{{count - 1}}}{one}$"
+def trimmed(text: Column) -> Column:
+    """Text without surrounding spaces, tabs, carriage returns or newlines."""
+    return F.trim(text, F.lit(_WHITE))
+
+
+def _is_number_trimmed(t: Column) -> Column:
+    return t.try_cast("double").isNotNull() & (F.translate(t, NUMBER_CHARS, "") == "")
 
 
 def is_number(text: Column) -> Column:
-    """True when ``text`` is a finite decimal or scientific literal."""
-    return text.rlike(f"^{_one(NUMBER)}$")
+    """True when ``text`` is a decimal or scientific literal (any size)."""
+    return F.coalesce(_is_number_trimmed(trimmed(text)), F.lit(False))
+
 
+def to_double(text: Column) -> Column:
+    """The double that a number or NaN/infinity spelling stands for."""
+    return trimmed(text).try_cast("double")
 
-def is_non_finite(text: Column) -> Column:
-    """True when ``text`` spells NaN or an infinity."""
-    return text.rlike(f"^{_one(NON_FINITE)}$")
 
+def field_code(t: Column) -> Column:
+    """Code of one trimmed field: 0 finite number, 1 NaN or infinity (spelled,
+    or a literal too large for a double), 2 not a number, NULL when missing."""
+    value = t.try_cast("double")
+    number = _is_number_trimmed(t)
+    return (
+        F.when(t.isNull(), F.lit(None).cast("int"))
+        .when(number & (F.abs(value) < F.lit(_INF)), F.lit(FINITE))
+        .when(number | F.lower(t).isin(NON_FINITE_SPELLINGS), F.lit(NON_FINITE))
+        .otherwise(F.lit(NOT_A_NUMBER))
+    )
 
-def joined(fields: list[Column]) -> Column:
-    """Join fields with the NUL separator, for the row tests below."""
-    return F.concat_ws(_SEP, *fields)
 
+def trimmed_array(fields: list[Column]) -> Column:
+    """The fields, trimmed, as one array of text."""
+    return F.array(*[trimmed(f) for f in fields])
 
-def all_numeric_or_special(row_text: Column, count: int) -> Column:
-    """True when the joined row holds exactly ``count`` fields, each a number
-    or a spelling of NaN/infinity. A field holding the separator itself makes
-    the count wrong and so fails too."""
-    return row_text.rlike(_row_pattern(f"{NUMBER}|{NON_FINITE}", count))
 
+def field_codes(texts: Column) -> Column:
+    """Per-element codes of an array of trimmed texts."""
+    return F.transform(texts, field_code)
 
-def all_numeric(row_text: Column, count: int) -> Column:
-    """True when the joined row holds exactly ``count`` finite numbers."""
-    return row_text.rlike(_row_pattern(NUMBER, count))
 
+def doubles(texts: Column) -> Column:
+    """An array of trimmed texts read as doubles."""
+    return F.transform(texts, lambda t: t.try_cast("double"))
 
-def to_double(text: Column) -> Column:
-    """The double a validated number or NaN/infinity spelling stands for."""
-    return text.try_cast("double")
+
+def row_reason(codes: Column, width: int, missing: str, not_a_number: str, not_finite: str) -> Column:
+    """The first failing rule of a row of codes, NULL when all are finite
+    numbers: some field missing, some field not a number, some NaN/infinity."""
+    return (
+        F.when(F.size(F.array_compact(codes)) < F.lit(width), F.lit(missing))
+        .when(F.array_contains(codes, NOT_A_NUMBER), F.lit(not_a_number))
+        .when(F.array_contains(codes, NON_FINITE), F.lit(not_finite))
+    )
 
 
 def binary_label(text: Column) -> Column:
     """0 or 1 when ``text`` is a number equal to 0 or 1 ('1', '1.0',
     '1.000000000000000000e+00'); NULL for anything else."""
-    value = F.when(is_number(text), text.try_cast("double"))
+    value = F.when(is_number(text), to_double(text))
     return F.when(value.isin(0.0, 1.0), value.cast("bigint"))

@@ -82,23 +82,25 @@ def typed_fields(lines: DataFrame, width: int = WIDTH) -> DataFrame:
     'not_a_number', 'not_finite' (a spelling of NaN or infinity) or
     'bad_label' (not a number equal to 0 or 1).
     """
-    fields = F.split(F.col("line"), ",", -1)
-    body = data_lines(lines).select("*", fields.alias("_f"))
+    split = data_lines(lines).select("*", F.split(F.col("line"), ",", -1).alias("_f"))
     f = F.col("_f")
-    amps = [F.try_element_at(f, F.lit(i + 1)) for i in range(width)]
-    row_text = numbers.joined(amps)
-    label = numbers.binary_label(F.try_element_at(f, F.lit(width + 1)))
+    texts = split.select(
+        "*",
+        F.transform(F.slice(f, 1, width), numbers.trimmed).alias("_t"),
+        numbers.binary_label(F.try_element_at(f, F.lit(width + 1))).alias("_label"),
+    )
+    coded = texts.select("*", numbers.field_codes(F.col("_t")).alias("_codes"))
     reason = (
         F.when(F.size(f) != width + 1, F.lit("field_count"))
-        .when(~numbers.all_numeric_or_special(row_text, width), F.lit("not_a_number"))
-        .when(~numbers.all_numeric(row_text, width), F.lit("not_finite"))
-        .when(label.isNull(), F.lit("bad_label"))
+        .otherwise(numbers.row_reason(F.col("_codes"), width, "not_a_number", "not_a_number", "not_finite"))
     )
+    reason = F.coalesce(reason, F.when(F.col("_label").isNull(), F.lit("bad_label")))
     ok = reason.isNull()
-    return body.select(
-        *[c for c in body.columns if c not in ("line", "_f")],
-        F.when(ok, F.array(*[numbers.to_double(a) for a in amps])).alias("signal"),
-        F.when(ok, label).alias("label"),
+    keep = [c for c in lines.columns if c != "line"]
+    return coded.select(
+        *keep,
+        F.when(ok, numbers.doubles(F.col("_t"))).alias("signal"),
+        F.when(ok, F.col("_label")).alias("label"),
         F.when(ok, F.lit("valid")).otherwise(F.lit("rejected")).alias("status"),
         reason.alias("reason"),
     )

@@ -51,36 +51,39 @@ def _whole_object(text: Column) -> Column:
 
 
 def parse(messages: DataFrame, keep: list[str], width: int = WIDTH) -> DataFrame:
-    """First step of decoding: ``keep`` columns, the payload parsed into a
-    struct of texts (``_p``) and whether it is one whole object (``_whole``).
-
-    This projection stays separate from the checks that read ``_p`` many
-    times: Catalyst does not merge a costly expression into a projection that
-    references it repeatedly, so each payload is parsed once.
+    """First steps of decoding: ``keep`` columns, whether the payload is one
+    whole JSON object (``_whole``), its amplitude texts trimmed, in order
+    (``_t``), their codes (``_codes``, see :mod:`sigclass.functions.numbers`)
+    and the label text (``_label``).
+
+    Each step is its own projection. Catalyst keeps a costly expression that
+    later steps read several times in its own projection, so each payload is
+    parsed once and each field classified once.
     """
     text = F.col("value").cast("string")
-    return messages.select(
+    parsed = messages.select(
         *keep, F.from_json(text, payload_schema(width)).alias("_p"), _whole_object(text).alias("_whole")
     )
+    p = F.col("_p")
+    texts = parsed.select(
+        *keep,
+        "_whole",
+        numbers.trimmed_array([p.getField(n) for n in amplitude_names(width)]).alias("_t"),
+        p.getField(LABEL).alias("_label"),
+    )
+    return texts.select("*", numbers.field_codes(F.col("_t")).alias("_codes"))
 
 
 def checks(width: int = WIDTH) -> dict[str, Column]:
     """Expressions for ``signal``, ``label``, ``status`` and ``reason`` over
     the output of :func:`parse`."""
-    p = F.col("_p")
-    fields = [p.getField(n) for n in amplitude_names(width)]
-    present = F.size(F.array_compact(F.array(*fields))) == F.lit(width)
-    row_text = numbers.joined(fields)
-    reason = (
-        F.when(~F.col("_whole"), F.lit("malformed"))
-        .when(~present, F.lit("missing_feature"))
-        .when(~numbers.all_numeric_or_special(row_text, width), F.lit("not_a_number"))
-        .when(~numbers.all_numeric(row_text, width), F.lit("not_finite"))
+    reason = F.when(~F.col("_whole"), F.lit("malformed")).otherwise(
+        numbers.row_reason(F.col("_codes"), width, "missing_feature", "not_a_number", "not_finite")
     )
     ok = reason.isNull()
     return {
-        "signal": F.when(ok, F.array(*[numbers.to_double(f) for f in fields])),
-        "label": F.when(ok, numbers.binary_label(p.getField(LABEL))),
+        "signal": F.when(ok, numbers.doubles(F.col("_t"))),
+        "label": F.when(ok, numbers.binary_label(F.col("_label"))),
         "status": F.when(ok, F.lit(VALID)).otherwise(F.lit(REJECTED)),
         "reason": reason,
     }
