@@ -120,11 +120,13 @@ def roc_auc_binned(
     edges = sorted({e for e in positives.approxQuantile(score, probs, rel_error) if e == e})
     splits = [float("-inf"), *edges, float("inf")]
     lower_edges = F.array(*[F.lit(e) for e in splits[:-1]])
-    binned = Bucketizer(splits=splits, inputCol=score, outputCol="_b", handleInvalid="keep").transform(
-        scored.select(F.col(score).cast("double").alias(score), F.col(label))
-    )
+    rows = scored.select(F.col(score).cast("double").alias(score), F.col(label))
+    if edges:
+        binned = Bucketizer(splits=splits, inputCol=score, outputCol="_b", handleInvalid="keep").transform(rows)
+    else:
+        binned = rows.withColumn("_b", F.lit(0.0))
     idx = F.col("_b").cast("int")
-    on_edge = F.element_at(lower_edges, idx + 1) == F.col(score)
+    on_edge = F.coalesce(F.try_element_at(lower_edges, idx + 1) == F.col(score), F.lit(False))
     binned = binned.withColumn("_bin", idx * 2 + F.when(on_edge, F.lit(0)).otherwise(F.lit(1)))
     per_bin = binned.groupBy("_bin").agg(
         _count(F.col(label) == 1).alias("_pos"), _count(F.col(label) == 0).alias("_neg")

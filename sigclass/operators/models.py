@@ -63,6 +63,7 @@ def fit(kind: str, train: DataFrame, signal: str = "signal", **overrides) -> Pip
     make, then released.
     """
     rows = with_features(train, signal).select(FEATURES, F.col(LABEL).cast("double").alias(LABEL))
+    _require_rows(rows)
     rows = rows.persist()
     try:
         return build_pipeline(kind, **overrides).fit(rows)
@@ -105,7 +106,15 @@ def load(path: str, spark: SparkSession | None = None) -> PipelineModel:
 
 def fit_scaler(train: DataFrame, signal: str = "signal") -> MinMaxScalerModel:
     """Fit only the min-max scaler on the training rows."""
-    return scaler().fit(with_features(train, signal).select(FEATURES))
+    rows = with_features(train, signal).select(FEATURES)
+    _require_rows(rows)
+    return scaler().fit(rows)
+
+
+def _require_rows(rows: DataFrame) -> None:
+    """Refuse to fit on an empty training set, with a clear message."""
+    if rows.isEmpty():
+        raise ValueError("no training rows: every beat was rejected or fell in the test split")
 
 
 def scaler_bounds(spark: SparkSession, model: MinMaxScalerModel) -> DataFrame:
@@ -163,4 +172,5 @@ def fit_fixed(train: DataFrame, signal: str = "signal", weights: list[float] | N
         threshold=THRESHOLD,
     )
     rows = with_features(train, signal).select(FEATURES, F.col(LABEL).cast("double").alias(LABEL))
+    _require_rows(rows)
     return Pipeline(stages=[scaler(), lr]).fit(rows)

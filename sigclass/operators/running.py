@@ -29,6 +29,8 @@ def range_buckets(df: DataFrame, order: str, buckets: int, rel_error: float | No
     err = rel_error if rel_error is not None else 1.0 / (10 * buckets)
     probs = [i / buckets for i in range(1, buckets)]
     edges = sorted({e for e in df.approxQuantile(order, probs, err) if e == e})
+    if not edges:
+        return df.withColumn(_BUCKET, F.lit(0))
     splits = [float("-inf"), *edges, float("inf")]
     src = f"{_BUCKET}_in"
     out = f"{_BUCKET}_d"

@@ -18,7 +18,7 @@ from sigclass import session
 from sigclass.config import LABEL, WIDTH
 from sigclass.functions import signals
 from sigclass.operators import models, samples, splits
-from sigclass.plans import common
+from sigclass.plans import common, sqlparts
 from sigclass.sources import csvfiles, tables
 
 log = logging.getLogger(__name__)
@@ -113,3 +113,40 @@ def export_class_csv(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, path in folders.items()
     ]
     return samples.union_sources(*parts)
+
+
+# DuckDB statements of what the jobs above return, for their tests.
+SAMPLE_QUARANTINE_SQL = (
+    "SELECT sample_id, CASE WHEN reason IS NULL THEN 'valid' ELSE 'rejected' END AS status, reason "
+    f"FROM (SELECT sample_id, {sqlparts.BEAT_REASON} AS reason FROM beat_samples)"
+)
+DEDUPE_SAMPLES_SQL = (
+    "SELECT sample_id, any_value(subject_id) AS subject_id, any_value(source_file) AS source_file, "
+    "any_value(label) AS label, count(*) AS copies FROM beat_samples GROUP BY sample_id"
+)
+UNION_CLASS_SOURCES_SQL = (
+    "SELECT sample_id, 'normal' AS source_class, label FROM beat_samples WHERE starts_with(source_file, 'normal') "
+    "UNION ALL SELECT sample_id, 'abnormal' AS source_class, label FROM beat_samples "
+    "WHERE starts_with(source_file, 'abnormal')"
+)
+SAMPLES_TO_ARRAYS_SQL = f"SELECT sample_id, subject_id, {sqlparts.T_LIST} AS signal, label FROM beat_samples"
+FEATURE_COLUMNS_SQL = f"SELECT i::INT AS position, 't' || i AS name FROM range(1, {WIDTH + 1}) r(i)"
+CLASS_BALANCE_REPORT_SQL = (
+    "SELECT split, source_class, label, valid, count(*) AS n, count(DISTINCT sample_id) AS n_distinct FROM ("
+    f"SELECT sample_id, label, {sqlparts.split_of('sample_id')} AS split, "
+    "CASE WHEN starts_with(source_file, 'abnormal') THEN 'abnormal' ELSE 'normal' END AS source_class, "
+    f"({sqlparts.BEAT_REASON}) IS NULL AS valid FROM beat_samples) GROUP BY split, source_class, label, valid"
+)
+CLASS_MEAN_WAVEFORM_SQL = (
+    "SELECT label, pos::INT AS position, count(*) AS n, avg(x) AS mean, stddev_samp(x) AS stddev, "
+    f"min(x) AS min, max(x) AS max FROM (SELECT label, unnest({sqlparts.T_LIST}) AS x, "
+    f"unnest(range(1, {WIDTH + 1})) AS pos FROM ({sqlparts.VALID_BEATS})) GROUP BY label, pos"
+)
+ASSEMBLE_FEATURES_SQL = (
+    f"SELECT sample_id, {sqlparts.T_LIST} AS features FROM beat_samples "
+    f"WHERE {sqlparts.ALL_PRESENT} AND {sqlparts.ALL_FINITE}"
+)
+EXPORT_CLASS_CSV_SQL = (
+    f"SELECT CASE WHEN label = 1 THEN 'abnormal' ELSE 'normal' END AS class, {sqlparts.T_LIST} AS signal, label "
+    f"FROM ({sqlparts.VALID_BEATS})"
+)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sigclass.operators import metrics
-from sigclass.plans import common
+from sigclass.plans import common, sqlparts
 from sigclass.sources import tables
 
 
@@ -87,3 +87,37 @@ def per_subject_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
         F.try_divide(F.col("_tp").cast("double"), F.col("n_pos")).alias("sensitivity"),
         F.try_divide(F.col("_tn").cast("double"), F.col("n") - F.col("n_pos")).alias("specificity"),
     )
+
+
+# DuckDB statements of what the jobs above return, for their tests.
+_TEST_ROWS_SQL = f"SELECT * FROM ({sqlparts.MODEL_FREE_SCORED}) WHERE split = 'test'"
+CONFUSION_COUNTS_SQL = (
+    f"SELECT tp::BIGINT AS tp, fp::BIGINT AS fp, tn::BIGINT AS tn, fn::BIGINT AS fn "
+    f"FROM (SELECT {sqlparts.confusion_columns()} FROM ({_TEST_ROWS_SQL}))"
+)
+ACCURACY_BY_SPLIT_SQL = (
+    "SELECT split, count(*) AS n, avg(CASE WHEN prediction = label THEN 1.0 ELSE 0.0 END)::DOUBLE AS accuracy "
+    f"FROM ({sqlparts.MODEL_FREE_SCORED}) GROUP BY split"
+)
+CLASSIFICATION_RATES_SQL = (
+    f"SELECT {sqlparts.RATES} FROM (SELECT {sqlparts.confusion_columns()} FROM ({_TEST_ROWS_SQL}))"
+)
+ROC_AUC_EXACT_SQL = sqlparts.auc_by(_TEST_ROWS_SQL, [])
+ROC_CURVE_POINTS_SQL = (
+    "WITH per AS (SELECT score, count(*) FILTER (label = 1) AS pos, count(*) FILTER (label = 0) AS neg "
+    f"FROM ({_TEST_ROWS_SQL}) GROUP BY score), tot AS (SELECT sum(pos) AS p, sum(neg) AS n FROM per) "
+    "SELECT score AS threshold, (sum(pos) OVER (ORDER BY score DESC)) / p AS tpr, "
+    "(sum(neg) OVER (ORDER BY score DESC)) / n AS fpr FROM per, tot WHERE p > 0 AND n > 0"
+)
+EVALUATION_REPORT_SQL = sqlparts.report_by(
+    f"SELECT b.*, s.site FROM ({sqlparts.MODEL_FREE_SCORED}) b JOIN subjects s USING (subject_id)", ["split", "site"]
+)
+PER_SUBJECT_EVALUATION_SQL = (
+    "SELECT subject_id, n, n_pos, n_pred_pos, hit / n AS accuracy, "
+    "CASE WHEN n_pos > 0 THEN tp / n_pos END AS sensitivity, "
+    "CASE WHEN n > n_pos THEN tn / (n - n_pos) END AS specificity FROM ("
+    "SELECT subject_id, count(*) AS n, count(*) FILTER (label = 1) AS n_pos, "
+    "count(*) FILTER (prediction = 1) AS n_pred_pos, count(*) FILTER (prediction = label) AS hit, "
+    "count(*) FILTER (label = 1 AND prediction = 1) AS tp, count(*) FILTER (label = 0 AND prediction = 0) AS tn "
+    f"FROM ({_TEST_ROWS_SQL}) GROUP BY subject_id)"
+)

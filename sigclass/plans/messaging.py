@@ -141,3 +141,18 @@ def ingest_replay_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     typed.write.partitionBy("status").parquet(root + "/lines")
     stored = spark.read.parquet(root + "/lines")
     return stored.select("file_name", "line_no", "signal", "label", "status", "reason")
+
+
+# DuckDB statements of what the jobs above return, for their tests.
+TOPIC_OFFSET_RANGES_SQL = (
+    'SELECT topic, "partition", count(*) AS n, min("offset") AS min_offset, max("offset") AS max_offset, '
+    'max("offset") - min("offset") + 1 - count(*) AS gaps, min(timestamp) AS min_time, max(timestamp) AS max_time, '
+    'count(*) FILTER (key IS NULL) AS n_null_key, count(*) FILTER (value IS NULL) AS n_null_value '
+    'FROM ecg_messages GROUP BY topic, "partition"'
+)
+LATE_MESSAGE_REPORT_SQL = (
+    'SELECT topic, "partition", "offset", timestamp, (epoch_us(m) - epoch_us(timestamp)) / 1e6 AS lag_seconds FROM ('
+    'SELECT *, max(timestamp) OVER (PARTITION BY topic, "partition" ORDER BY "offset" '
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m FROM ecg_messages) "
+    f"WHERE epoch_us(m) - epoch_us(timestamp) > {LATE_AFTER_SECONDS} * 1e6"
+)

@@ -11,6 +11,8 @@ from sigclass.config import WIDTH
 from sigclass.functions import signals
 from sigclass.operators import records
 from sigclass.sources import tables
+from sigclass.plans import sqlparts
+from sigclass.streaming import sinks
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,3 +101,66 @@ def cohort_subject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("sex").isNull()).alias("n_sex_unknown"),
         F.avg("age").alias("mean_age"),
     )
+
+
+def start_incremental_prepare(
+    spark: SparkSession, records_path: str, table: str, checkpoint: str, trigger: dict | None = None
+):
+    """Prepare raw records batch by batch as files of records land in
+    ``records_path``, merging each batch into the prepared table at ``table``
+    by record_id.
+
+    The stream's checkpoint remembers which files were processed, so running
+    it again adds nothing; a record sent again in a later batch replaces its
+    earlier row. Returns the running ``StreamingQuery``.
+    """
+    schema = spark.read.parquet(records_path).schema
+    incoming = spark.readStream.schema(schema).parquet(records_path)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        prepare(batch).write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch={batch_id}")
+
+    writer = incoming.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def prepared_table(spark: SparkSession, table: str) -> DataFrame:
+    """The current prepared table: for every record_id, its row from the
+    latest batch that carried it."""
+    current = sinks.read_current(spark, table, ["record_id"])
+    return current.select("record_id", "subject_id", "label", "signal", "status", "reason")
+
+
+# DuckDB statements of what the jobs above return, for their tests.
+SELECT_COHORT_SQL = f"SELECT record_id, subject_id, label, sampling_hz, signal FROM ({sqlparts.COHORT})"
+FILL_MISSING_SQL = f"SELECT record_id, {sqlparts.filled('signal')} AS signal FROM ({sqlparts.DISTINCT_RECORDS})"
+_DOWNSAMPLED_SQL = (
+    f"SELECT record_id, k, CASE WHEN k IS NOT NULL THEN {sqlparts.downsampled('signal', 'k')} END AS signal "
+    f"FROM (SELECT *, {sqlparts.DOWNSAMPLE_K} AS k FROM ({sqlparts.DISTINCT_RECORDS}))"
+)
+DOWNSAMPLE_SIGNAL_SQL = _DOWNSAMPLED_SQL
+CROP_PAD_SIGNAL_SQL = f"SELECT record_id, {sqlparts.crop_padded('signal')} AS signal FROM ({_DOWNSAMPLED_SQL})"
+PREPARE_BEATS_FROM_RECORDS_SQL = (
+    "SELECT record_id, subject_id, label, CASE WHEN reason IS NULL THEN "
+    f"{sqlparts.crop_padded(sqlparts.downsampled(sqlparts.filled('signal'), 'k'))} END AS signal, "
+    "CASE WHEN reason IS NULL THEN 'ok' ELSE 'rejected' END AS status, reason FROM ("
+    "SELECT *, CASE WHEN signal IS NULL THEN 'no_signal' WHEN k IS NULL THEN 'bad_rate' END AS reason FROM ("
+    f"SELECT *, {sqlparts.DOWNSAMPLE_K} AS k FROM ({sqlparts.COHORT})))"
+)
+RECORD_QUALITY_REPORT_SQL = (
+    "SELECT record_id, len(signal)::INT AS n_points, len(list_filter(signal, lambda x: x IS NULL))::INT AS n_null, "
+    "len(list_filter(signal, lambda x: isnan(x)))::INT AS n_nan, len(signal) / sampling_hz AS duration_s, "
+    "(epoch_us(ingested_at) - epoch_us(recorded_at)) / 1e6 AS ingest_delay_s "
+    f"FROM ({sqlparts.DISTINCT_RECORDS})"
+)
+LEAD_DIAGNOSIS_COUNTS_SQL = (
+    f"SELECT {sqlparts.normalized('lead')} AS lead_norm, {sqlparts.normalized('diagnosis')} AS diagnosis_norm, "
+    f"count(*) AS n_records, count(DISTINCT subject_id) AS n_subjects FROM ({sqlparts.DISTINCT_RECORDS}) "
+    "GROUP BY lead_norm, diagnosis_norm"
+)
+COHORT_SUBJECT_COUNTS_SQL = (
+    "SELECT label, count(*) AS n_subjects, sum(n_rec)::BIGINT AS n_records, count(*) FILTER (sex = 'm') AS n_male, "
+    "count(*) FILTER (sex = 'f') AS n_female, count(*) FILTER (sex IS NULL) AS n_sex_unknown, avg(age) AS mean_age "
+    f"FROM (SELECT label, subject_id, count(*) AS n_rec FROM ({sqlparts.COHORT}) GROUP BY label, subject_id) c "
+    "LEFT JOIN subjects USING (subject_id) GROUP BY label"
+)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sigclass.functions.hashing import keyed_split as keyed_split_expr
 from sigclass.operators import samples, splits
-from sigclass.plans import common
+from sigclass.plans import common, sqlparts
 from sigclass.sources import tables
 
 
@@ -47,3 +47,16 @@ def split_subject_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("split") == "test").alias("n_test"),
     )
     return per_subject.withColumn("in_both", (F.col("n_train") > 0) & (F.col("n_test") > 0))
+
+
+# DuckDB statements of what the jobs above return, for their tests.
+KEYED_SPLIT_SQL = f"SELECT sample_id, {sqlparts.split_of('sample_id')} AS split FROM beat_samples"
+SUBJECT_KEYED_SPLIT_SQL = (
+    f"SELECT subject_id, {sqlparts.split_of('subject_id')} AS split, count(*) AS n_rows, "
+    f"count(*) FILTER (({sqlparts.BEAT_REASON}) IS NULL) AS n_valid FROM beat_samples GROUP BY subject_id"
+)
+SPLIT_SUBJECT_OVERLAP_SQL = (
+    "SELECT subject_id, n_train, n_test, n_train > 0 AND n_test > 0 AS in_both FROM ("
+    "SELECT subject_id, count(*) FILTER (split = 'train') AS n_train, count(*) FILTER (split = 'test') AS n_test "
+    f"FROM ({sqlparts.VALID_BEATS}) GROUP BY subject_id)"
+)
