@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sigclass.config import WIDTH
 from sigclass.functions import numbers
+from sigclass.functions.fences import computed_once
 
 BOM = "﻿"
 
@@ -99,8 +100,8 @@ def typed_fields(lines: DataFrame, width: int = WIDTH) -> DataFrame:
     keep = [c for c in lines.columns if c != "line"]
     return coded.select(
         *keep,
-        F.when(ok, numbers.doubles(F.col("_t"))).alias("signal"),
-        F.when(ok, F.col("_label")).alias("label"),
-        F.when(ok, F.lit("valid")).otherwise(F.lit("rejected")).alias("status"),
-        reason.alias("reason"),
+        computed_once(F.when(ok, numbers.doubles(F.col("_t")))).alias("signal"),
+        computed_once(F.when(ok, F.col("_label"))).alias("label"),
+        computed_once(F.when(ok, F.lit("valid")).otherwise(F.lit("rejected"))).alias("status"),
+        computed_once(reason).alias("reason"),
     )

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from sigclass.config import LABEL, WIDTH, amplitude_names
 from sigclass.functions import numbers
+from sigclass.functions.fences import computed_once
 
 VALID = "valid"
 REJECTED = "rejected"
@@ -82,10 +83,10 @@ def checks(width: int = WIDTH) -> dict[str, Column]:
     )
     ok = reason.isNull()
     return {
-        "signal": F.when(ok, numbers.doubles(F.col("_t"))),
-        "label": F.when(ok, numbers.binary_label(F.col("_label"))),
-        "status": F.when(ok, F.lit(VALID)).otherwise(F.lit(REJECTED)),
-        "reason": reason,
+        "signal": computed_once(F.when(ok, numbers.doubles(F.col("_t")))),
+        "label": computed_once(F.when(ok, numbers.binary_label(F.col("_label")))),
+        "status": computed_once(F.when(ok, F.lit(VALID)).otherwise(F.lit(REJECTED))),
+        "reason": computed_once(reason),
     }
 
 
