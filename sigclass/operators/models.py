@@ -8,6 +8,7 @@ message streams alike, and a plain Spark application can load it.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     LogisticRegression,
@@ -47,10 +48,27 @@ def classifier(kind: str, **overrides):
     if kind == "forest":
         return RandomForestClassifier(**{**common, **FOREST_PARAMS, **overrides})
     if kind == "mlp":
-        return MultilayerPerceptronClassifier(**{**common, **MLP_PARAMS, **overrides})
+        params = {**common, **MLP_PARAMS, **overrides}
+        params.setdefault("initialWeights", glorot_weights(params["layers"], params["seed"]))
+        return MultilayerPerceptronClassifier(**params)
     raise ValueError(f"unknown model kind {kind!r}; expected one of {MODEL_KINDS}")
 
 
+def glorot_weights(layers: list[int], seed: int) -> Vectors:
+    """Initial weights of a perceptron with the given layer sizes, drawn with
+    ``seed``: each layer's weights uniform in +-sqrt(6 / (fan_in + fan_out)),
+    biases 0 (Glorot initialisation). It keeps the sigmoid units away from
+    saturation at the start, so L-BFGS can leave the class-prior plateau.
+    """
+    rng = np.random.default_rng(seed)
+    parts = []
+    for fan_in, fan_out in zip(layers[:-1], layers[1:]):
+        limit = np.sqrt(6.0 / (fan_in + fan_out))
+        parts.append(rng.uniform(-limit, limit, size=fan_in * fan_out))
+        parts.append(np.zeros(fan_out))
+    return Vectors.dense(np.concatenate(parts))
+
+
 def build_pipeline(kind: str, **overrides) -> Pipeline:
     """Scaler and classifier as one estimator, fitted and saved together."""
     return Pipeline(stages=[scaler(), classifier(kind, **overrides)])
