@@ -20,6 +20,13 @@ def _test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return common.model_free_scored(spark, data_dir).where(F.col("split") == "test")
 
 
+def _narrow_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(score, label) of the valid test beats, checkpointed to the shared
+    folder: the AUC passes read these two columns instead of rescanning the
+    wide beat table."""
+    return _test_rows(spark, data_dir).select("score", "label").checkpoint()
+
+
 def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """tp, fp, tn, fn on valid test beats; always one row."""
     return metrics.confusion(_test_rows(spark, data_dir)).select("tp", "fp", "tn", "fn")
@@ -42,17 +49,17 @@ def classification_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_auc_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """p, n_neg and the exact AUC of F on valid test beats."""
-    return metrics.roc_auc(_test_rows(spark, data_dir))
+    return metrics.roc_auc(_narrow_test_rows(spark, data_dir))
 
 
 def approx_roc_auc_binned(spark: SparkSession, data_dir: str) -> DataFrame:
     """p, n_neg and the AUC of F from quantile bins, within 0.002 of exact."""
-    return metrics.roc_auc_binned(_test_rows(spark, data_dir))
+    return metrics.roc_auc_binned(_narrow_test_rows(spark, data_dir))
 
 
 def roc_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """threshold, tpr, fpr at every distinct score of valid test beats."""
-    return metrics.roc_curve(_test_rows(spark, data_dir))
+    return metrics.roc_curve(_narrow_test_rows(spark, data_dir))
 
 
 def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +69,8 @@ def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = common.model_free_scored(spark, data_dir)
     roster = tables.subjects(spark, data_dir).select("subject_id", "site")
     with_site = scored.join(roster, on="subject_id", how="inner")
-    return metrics.evaluate(with_site, ["split", "site"])
+    narrow = with_site.select("split", "site", "label", "score", "prediction").checkpoint()
+    return metrics.evaluate(narrow, ["split", "site"])
 
 
 def per_subject_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,10 +19,16 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.distinct_records(tables.ecg_records(spark, data_dir))
 
 
+def _cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Selected records, one per record_id. Copies are identical, so the
+    selection runs before the deduplication and only the cohort is shuffled."""
+    return records.distinct_records(records.select_cohort(tables.ecg_records(spark, data_dir)))
+
+
 def select_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lead II records of MI (1) and healthy-control (0) subjects: record_id,
     subject_id, label, sampling_hz, signal."""
-    cohort = records.select_cohort(_records(spark, data_dir))
+    cohort = _cohort(spark, data_dir)
     return cohort.select("record_id", "subject_id", "label", "sampling_hz", "signal")
 
 
@@ -52,7 +58,7 @@ def crop_pad_signal(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare(records_df: DataFrame) -> DataFrame:
     """Prepared beats of raw records: record_id, subject_id, label, signal,
     status, reason (see :func:`sigclass.operators.records.prepare`)."""
-    return records.prepare(records.select_cohort(records.distinct_records(records_df)))
+    return records.prepare(records.distinct_records(records.select_cohort(records_df)))
 
 
 def prepare_beats_from_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +95,7 @@ def cohort_subject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Records are first reduced to one row per (label, subject) with its record
     count, so the join to the roster carries one row per subject."""
-    cohort = records.select_cohort(_records(spark, data_dir))
+    cohort = _cohort(spark, data_dir)
     per_subject = cohort.groupBy("label", "subject_id").agg(F.count(F.lit(1)).alias("_records"))
     roster = tables.subjects(spark, data_dir).select("subject_id", "sex", "age")
     joined = per_subject.join(roster, on="subject_id", how="left")
