@@ -12,7 +12,7 @@ from sigclass.config import TOPIC_ABNORMAL, TOPIC_LIVE, TOPIC_NORMAL
 from sigclass.operators import lines as csvlines
 from sigclass.operators import messages as codec
 from sigclass.operators.running import running
-from sigclass.plans import common
+from sigclass.plans import common, sqlparts
 from sigclass.sources import tables, topics
 
 LATE_AFTER_SECONDS = 60.0
@@ -156,3 +156,10 @@ LATE_MESSAGE_REPORT_SQL = (
     "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m FROM ecg_messages) "
     f"WHERE epoch_us(m) - epoch_us(timestamp) > {LATE_AFTER_SECONDS} * 1e6"
 )
+DECODE_MESSAGES_SQL = (
+    f'SELECT topic, "partition", "offset", signal, label, status, reason FROM ({sqlparts.DECODED_MESSAGES})'
+)
+MESSAGE_REJECTS_SQL = (
+    f'SELECT topic, "partition", "offset", timestamp, device, payload, reason FROM ({sqlparts.DECODED_MESSAGES}) '
+    "WHERE reason IS NOT NULL"
+)

@@ -146,3 +146,52 @@ def crop_padded(signal: str, width: int = WIDTH) -> str:
 
 def filled(signal: str) -> str:
     return f"list_transform({signal}, lambda x: CASE WHEN x IS NULL OR isnan(x) THEN 0.0 ELSE x END)"
+
+
+# Decoding of message payloads: a whole JSON object, then t1..t187 as trimmed
+# text, each a number, a NaN/infinity spelling or neither.
+_NUMBER_RE = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+_NON_FINITE = "('nan', '+nan', '-nan', 'inf', '+inf', '-inf', 'infinity', '+infinity', '-infinity')"
+_PATHS = "[" + ", ".join(f"'$.t{i}'" for i in POSITIONS) + "]"
+
+
+def _is_number(x: str) -> str:
+    return f"coalesce(regexp_full_match({x}, '{_NUMBER_RE}'), false)"
+
+
+DECODED_MESSAGES = (
+    "WITH m AS (SELECT *, decode(value) AS _text FROM ecg_messages), "
+    "w AS (SELECT *, CASE WHEN coalesce(json_valid(_text), false) THEN json_type(_text) = 'OBJECT' "
+    "ELSE false END AS _whole FROM m), "
+    f"p AS (SELECT *, CASE WHEN _whole THEN list_transform(json_extract_string(_text, {_PATHS}), lambda x: trim(x)) END AS _t, "
+    "CASE WHEN _whole THEN trim(json_extract_string(_text, '$.label')) END AS _label FROM w), "
+    "r AS (SELECT *, CASE WHEN NOT _whole THEN 'malformed' "
+    f"WHEN list_count(_t) < {WIDTH} THEN 'missing_feature' "
+    f"WHEN len(list_filter(_t, lambda x: NOT ({_is_number('x')} OR lower(x) IN {_NON_FINITE}))) > 0 THEN 'not_a_number' "
+    f"WHEN len(list_filter(_t, lambda x: NOT ({_is_number('x')} AND isfinite(TRY_CAST(x AS DOUBLE))))) > 0 THEN 'not_finite' "
+    "END AS reason FROM p) "
+    'SELECT topic, "partition", "offset", timestamp, decode(key) AS device, '
+    "CASE WHEN reason IS NULL THEN list_transform(_t, lambda x: CAST(x AS DOUBLE)) END AS signal, "
+    f"CASE WHEN reason IS NULL AND {_is_number('_label')} AND TRY_CAST(_label AS DOUBLE) IN (0, 1) "
+    "THEN TRY_CAST(_label AS DOUBLE)::BIGINT END AS label, "
+    "CASE WHEN reason IS NULL THEN 'valid' ELSE 'rejected' END AS status, reason, _text AS payload FROM r"
+)
+
+
+def _scaled_element(i: int) -> str:
+    return f"(CASE WHEN hi{i} > lo{i} THEN (signal[{i}] - lo{i}) / (hi{i} - lo{i}) ELSE 0.5 END)"
+
+
+# The fixed pipeline applied to decoded messages: score and prediction of
+# valid ones, NULL for rejected ones; status 'scored' or 'rejected'.
+_MESSAGE_Z = (
+    "(-1 + 0.75 * (" + " + ".join(_scaled_element(i) for i in range(10, 30)) + ")"
+    " - 0.75 * (" + " + ".join(_scaled_element(i) for i in range(35, 50)) + "))"
+)
+SCORED_MESSAGES = (
+    'SELECT topic, "partition", "offset", timestamp, device, label, score, '
+    "CASE WHEN score IS NOT NULL THEN CASE WHEN score > 0.5 THEN 1.0 ELSE 0.0 END::DOUBLE END AS prediction, "
+    "CASE WHEN status = 'valid' THEN 'scored' ELSE 'rejected' END AS status, reason FROM ("
+    f"SELECT d.*, CASE WHEN d.status = 'valid' THEN 1.0 / (1.0 + exp(-{_MESSAGE_Z})) END AS score "
+    f"FROM ({DECODED_MESSAGES}) d CROSS JOIN ({FIXED_BOUNDS}))"
+)
