@@ -163,3 +163,4 @@ MESSAGE_REJECTS_SQL = (
     f'SELECT topic, "partition", "offset", timestamp, device, payload, reason FROM ({sqlparts.DECODED_MESSAGES}) '
     "WHERE reason IS NOT NULL"
 )
+INGEST_REPLAY_CSV_SQL = sqlparts.TYPED_REPLAY_LINES

@@ -195,3 +195,65 @@ SCORED_MESSAGES = (
     f"SELECT d.*, CASE WHEN d.status = 'valid' THEN 1.0 / (1.0 + exp(-{_MESSAGE_Z})) END AS score "
     f"FROM ({DECODED_MESSAGES}) d CROSS JOIN ({FIXED_BOUNDS}))"
 )
+
+
+def field_reason(texts: str, missing: str, not_a_number: str, not_finite: str) -> str:
+    """The first failing rule over a list of trimmed field texts, as in the
+    message decoding: a missing field, a field that is not a number, a NaN or
+    infinity."""
+    return (
+        f"CASE WHEN list_count({texts}) < {WIDTH} THEN '{missing}' "
+        f"WHEN len(list_filter({texts}, lambda x: NOT ({_is_number('x')} OR lower(x) IN {_NON_FINITE}))) > 0 "
+        f"THEN '{not_a_number}' "
+        f"WHEN len(list_filter({texts}, lambda x: NOT ({_is_number('x')} AND isfinite(TRY_CAST(x AS DOUBLE))))) > 0 "
+        f"THEN '{not_finite}' END"
+    )
+
+
+def binary_label(text: str) -> str:
+    """0 or 1 from a trimmed number text; NULL otherwise."""
+    return f"CASE WHEN {_is_number(text)} AND TRY_CAST({text} AS DOUBLE) IN (0, 1) THEN TRY_CAST({text} AS DOUBLE)::BIGINT END"
+
+
+TYPED_REPLAY_LINES = (
+    "WITH l AS (SELECT file_name, line_no, regexp_replace(line, '\\r$', '') AS line FROM replay_lines WHERE line_no > 1), "
+    "f AS (SELECT file_name, line_no, string_split(line, ',') AS fs FROM l WHERE line <> ''), "
+    f"t AS (SELECT *, list_transform(fs[1:{WIDTH}], lambda x: trim(x)) AS _t, trim(fs[{WIDTH + 1}]) AS _label FROM f), "
+    f"r AS (SELECT *, CASE WHEN len(fs) <> {WIDTH + 1} THEN 'field_count' ELSE "
+    f"coalesce({field_reason('_t', 'not_a_number', 'not_a_number', 'not_finite')}, "
+    f"CASE WHEN ({binary_label('_label')}) IS NULL THEN 'bad_label' END) END AS reason FROM t) "
+    "SELECT file_name, line_no, CASE WHEN reason IS NULL THEN list_transform(_t, lambda x: CAST(x AS DOUBLE)) END AS signal, "
+    f"CASE WHEN reason IS NULL THEN {binary_label('_label')} END AS label, "
+    "CASE WHEN reason IS NULL THEN 'valid' ELSE 'rejected' END AS status, reason FROM r"
+)
+
+
+def _named(field: str) -> str:
+    """The text under header name ``field`` on a line (its last occurrence
+    within the line's fields), trimmed."""
+    return f"trim(fs[list_filter(range(1, least(len(hn), len(fs)) + 1), lambda j: hn[j] = {field})[-1]])"
+
+
+_T_FIELD = _named("'t' || i")
+_LABEL_FIELD = _named("'label'")
+
+# Replay lines published as messages and read back: each data line pairs the
+# header names of its file with its fields, then decodes and scores as a message.
+REPLAY_SCORED = (
+    "WITH raw AS (SELECT file_name, line_no, regexp_replace(line, '\\r$', '') AS line FROM replay_lines), "
+    "h AS (SELECT file_name, string_split(regexp_replace(line, '^' || chr(65279), ''), ',') AS hn FROM raw WHERE line_no = 1), "
+    "d AS (SELECT file_name, line_no, string_split(line, ',') AS fs FROM raw WHERE line_no > 1 AND line <> ''), "
+    "t AS (SELECT file_name, line_no, CASE WHEN starts_with(file_name, 'replay_abnormal') THEN 'ecg.abnormal' "
+    "WHEN starts_with(file_name, 'replay_normal') THEN 'ecg.normal' END AS topic, "
+    f"list_transform(range(1, {WIDTH + 1}), lambda i: {_T_FIELD}) AS _t, "
+    f"{_LABEL_FIELD} AS _label FROM d JOIN h USING (file_name)), "
+    f"r AS (SELECT *, {field_reason('_t', 'missing_feature', 'not_a_number', 'not_finite')} AS reason FROM t), "
+    "dec AS (SELECT file_name, line_no, topic, reason, "
+    "CASE WHEN reason IS NULL THEN list_transform(_t, lambda x: CAST(x AS DOUBLE)) END AS signal, "
+    f"CASE WHEN reason IS NULL THEN {binary_label('_label')} END AS label FROM r WHERE topic IS NOT NULL) "
+    "SELECT file_name, line_no, topic, label, score, "
+    "CASE WHEN score IS NOT NULL THEN CASE WHEN score > 0.5 THEN 1.0 ELSE 0.0 END::DOUBLE END AS prediction, "
+    "CASE WHEN reason IS NULL THEN 'scored' ELSE 'rejected' END AS status, reason FROM ("
+    f"SELECT dec.*, CASE WHEN reason IS NULL THEN 1.0 / (1.0 + exp(-{_MESSAGE_Z})) END AS score "
+    f"FROM dec CROSS JOIN ({FIXED_BOUNDS}))"
+)
