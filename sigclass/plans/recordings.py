@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from sigclass import session
 from sigclass.config import WIDTH
 from sigclass.functions import signals
-from sigclass.operators import records
+from sigclass.operators import models, records
 from sigclass.sources import tables
-from sigclass.plans import sqlparts
+from sigclass.plans import sqlparts, training
 from sigclass.streaming import sinks
 
 
@@ -75,6 +75,16 @@ def prepare_beats_from_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("record_id", "subject_id", "label", "signal", "status", "reason")
 
 
+def score_prepared_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lead-II records of the cohort, prepared as beats and scored by the
+    saved logistic pipeline: record_id, subject_id, label, score, prediction.
+    It joins the record preparation to the classifier, so a new recording can
+    be judged without going through the CSV training format."""
+    model = training.saved_model(spark, data_dir, "logistic")
+    prepared = prepare(tables.ecg_records(spark, data_dir)).where(F.col("status") == "ok")
+    return models.score(model, prepared.select("record_id", "subject_id", "label", "signal"))
+
+
 def record_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per record: n_points, n_null, n_nan, duration_s, ingest_delay_s."""
     return records.quality(_records(spark, data_dir))

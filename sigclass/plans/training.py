@@ -20,20 +20,22 @@ from sigclass.operators import metrics, models, samples, splits
 from sigclass.plans import common
 
 
-def _prepared(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+def _prepared(spark: SparkSession, data_dir: str, job: str, split_key: str = "sample_id") -> DataFrame:
     """Quarantine the invalid beats of a run and return the valid ones with
-    their keyed split."""
+    their keyed split (by beat, or by subject with ``split_key='subject_id'``)."""
     quality = common.beats_with_quality(spark, data_dir)
     samples.write_quarantine(quality, session.run_folder(spark, job) + "/quarantine")
     valid = quality.where(F.col("status") == samples.VALID).drop("status", "reason")
-    return splits.with_keyed_split(valid, "sample_id")
+    return splits.with_keyed_split(valid, split_key)
 
 
-def train_and_save(spark: SparkSession, data_dir: str, kind: str, path: str | None = None) -> tuple[PipelineModel, DataFrame]:
+def train_and_save(
+    spark: SparkSession, data_dir: str, kind: str, path: str | None = None, split_key: str = "sample_id"
+) -> tuple[PipelineModel, DataFrame]:
     """Fit a pipeline of ``kind`` on the valid training beats, save it
     (replacing an earlier model at the same place) and return it with the
     valid beats it was split from."""
-    beats = _prepared(spark, data_dir, f"train_{kind}")
+    beats = _prepared(spark, data_dir, f"train_{kind}", split_key)
     model = models.fit(kind, beats.where(F.col("split") == "train"))
     models.save(model, path or common.model_path(spark, data_dir, kind), overwrite=True)
     return model, beats
@@ -56,6 +58,17 @@ def train_evaluate_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_evaluate(spark, data_dir, "forest")
 
 
+def train_evaluate_logistic_by_subject(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logistic job with beats split by subject: no person has beats on
+    both sides, so the test figures measure how the model does on people it
+    has never seen. Beside the per-beat report it shows how much of that
+    report comes from recognising known patients."""
+    path = session.run_folder(spark, "train_logistic_by_subject") + "/model"
+    model, beats = train_and_save(spark, data_dir, "logistic", path, split_key="subject_id")
+    scored = models.score(model, beats.select("split", "label", "signal")).checkpoint()
+    return metrics.evaluate(scored, ["split"])
+
+
 def train_evaluate_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Perceptron 187-128-64-32-2, up to 200 iterations, block size 128, seed 42."""
     return train_evaluate(spark, data_dir, "mlp")

@@ -104,3 +104,19 @@ def test_fixed_model_matches_its_formula(spark, sf001):
         s = np.where(hi > lo, (np.array(r.signal) - lo) / np.where(hi > lo, hi - lo, 1.0), 0.5)
         z = -1 + 0.75 * s[9:29].sum() - 0.75 * s[34:49].sum()
         assert r.score == pytest.approx(1 / (1 + np.exp(-z)), abs=1e-12)
+
+
+def test_subject_split_report_has_both_splits(spark, sf001):
+    report = {r.split: r for r in training.train_evaluate_logistic_by_subject(spark, sf001).collect()}
+    assert set(report) == {"train", "test"}
+    assert all(r.n == r.tp + r.fp + r.tn + r.fn for r in report.values())
+
+
+def test_prepared_records_are_scored_once_each(spark, sf001):
+    from sigclass.plans import recordings
+
+    scored = recordings.score_prepared_records(spark, sf001)
+    rows = scored.collect()
+    ok = recordings.prepare_beats_from_records(spark, sf001).where("status = 'ok'").count()
+    assert len(rows) == ok == len({r.record_id for r in rows})
+    assert all(0.0 <= r.score <= 1.0 and r.prediction == (1.0 if r.score > 0.5 else 0.0) for r in rows)
