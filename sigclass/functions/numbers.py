@@ -75,17 +75,32 @@ def field_codes(texts: Column) -> Column:
 
 
 def doubles(texts: Column) -> Column:
-    """An array of trimmed texts read as doubles."""
-    return F.transform(texts, lambda t: t.try_cast("double"))
+    """An array of trimmed texts read as doubles, element by element, in one
+    generated loop; an element that is not a number becomes NULL."""
+    return texts.try_cast("array<double>")
 
 
-def row_reason(codes: Column, width: int, missing: str, not_a_number: str, not_finite: str) -> Column:
-    """The first failing rule of a row of codes, NULL when all are finite
-    numbers: some field missing, some field not a number, some NaN/infinity."""
+# A joined row of trimmed fields whose characters can only form numbers.
+_PLAIN_ROW = r"^[0-9eE.+\-\x00]*$"
+
+
+def row_reason(texts: Column, values: Column, width: int, missing: str, not_a_number: str, not_finite: str) -> Column:
+    """The first failing rule of a row, NULL when every field is a finite
+    number: some field missing, some field not a number, some NaN/infinity.
+
+    ``texts`` are the trimmed fields and ``values`` their doubles. Most rows
+    take the fast path: every value parsed and the joined row holds only the
+    characters of decimal literals, so every field is a number and only
+    finiteness is left to check. The per-field codes are computed only for
+    the other rows.
+    """
+    plain = F.array_join(texts, "\u0000").rlike(_PLAIN_ROW) & (F.size(F.array_compact(values)) == F.lit(width))
+    finite = F.coalesce((F.array_max(values) < F.lit(_INF)) & (F.array_min(values) > F.lit(-_INF)), F.lit(False))
     return (
-        F.when(F.size(F.array_compact(codes)) < F.lit(width), F.lit(missing))
-        .when(F.array_contains(codes, NOT_A_NUMBER), F.lit(not_a_number))
-        .when(F.array_contains(codes, NON_FINITE), F.lit(not_finite))
+        F.when(F.size(F.array_compact(texts)) < F.lit(width), F.lit(missing))
+        .when(plain, F.when(~finite, F.lit(not_finite)))
+        .when(F.array_contains(field_codes(texts), NOT_A_NUMBER), F.lit(not_a_number))
+        .otherwise(F.lit(not_finite))
     )
 
 

@@ -90,17 +90,17 @@ def typed_fields(lines: DataFrame, width: int = WIDTH) -> DataFrame:
         F.transform(F.slice(f, 1, width), numbers.trimmed).alias("_t"),
         numbers.binary_label(F.try_element_at(f, F.lit(width + 1))).alias("_label"),
     )
-    coded = texts.select("*", numbers.field_codes(F.col("_t")).alias("_codes"))
+    coded = texts.select("*", numbers.doubles(F.col("_t")).alias("_d"))
     reason = (
         F.when(F.size(f) != width + 1, F.lit("field_count"))
-        .otherwise(numbers.row_reason(F.col("_codes"), width, "not_a_number", "not_a_number", "not_finite"))
+        .otherwise(numbers.row_reason(F.col("_t"), F.col("_d"), width, "not_a_number", "not_a_number", "not_finite"))
     )
     reason = F.coalesce(reason, F.when(F.col("_label").isNull(), F.lit("bad_label")))
     ok = reason.isNull()
     keep = [c for c in lines.columns if c != "line"]
     return coded.select(
         *keep,
-        computed_once(F.when(ok, numbers.doubles(F.col("_t")))).alias("signal"),
+        computed_once(F.when(ok, F.col("_d"))).alias("signal"),
         computed_once(F.when(ok, F.col("_label"))).alias("label"),
         computed_once(F.when(ok, F.lit("valid")).otherwise(F.lit("rejected"))).alias("status"),
         computed_once(reason).alias("reason"),

@@ -39,12 +39,22 @@ def payload_text(value: Column) -> Column:
     return value.cast("string")
 
 
-def _whole_object(text: Column) -> Column:
-    """True when the text is one complete JSON object."""
+_MALFORMED = "_malformed"
+
+
+def _parsed_payload(text: Column, width: int) -> Column:
+    """The payload parsed once into a struct of texts; a payload that is not
+    JSON, or JSON but not an object, lands in the ``_malformed`` field."""
+    schema = T.StructType([*payload_schema(width).fields, T.StructField(_MALFORMED, T.StringType(), True)])
+    return F.from_json(text, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _MALFORMED})
+
+
+def _whole_object(parsed: Column, text: Column) -> Column:
+    """True when the text is one complete JSON object, nothing around it."""
     trimmed = F.trim(text)
     return F.coalesce(
-        text.isNotNull()
-        & F.json_object_keys(text).isNotNull()
+        parsed.isNotNull()
+        & parsed.getField(_MALFORMED).isNull()
         & trimmed.startswith("{")
         & trimmed.endswith("}"),
         F.lit(False),
@@ -54,17 +64,15 @@ def _whole_object(text: Column) -> Column:
 def parse(messages: DataFrame, keep: list[str], width: int = WIDTH) -> DataFrame:
     """First steps of decoding: ``keep`` columns, whether the payload is one
     whole JSON object (``_whole``), its amplitude texts trimmed, in order
-    (``_t``), their codes (``_codes``, see :mod:`sigclass.functions.numbers`)
-    and the label text (``_label``).
+    (``_t``), their doubles (``_d``) and the label text (``_label``).
 
     Each step is its own projection. Catalyst keeps a costly expression that
     later steps read several times in its own projection, so each payload is
-    parsed once and each field classified once.
+    parsed once and each field read once.
     """
     text = F.col("value").cast("string")
-    parsed = messages.select(
-        *keep, F.from_json(text, payload_schema(width)).alias("_p"), _whole_object(text).alias("_whole")
-    )
+    parsed = messages.select(*keep, text.alias("_text"), _parsed_payload(text, width).alias("_p"))
+    parsed = parsed.select(*keep, "_p", _whole_object(F.col("_p"), F.col("_text")).alias("_whole"))
     p = F.col("_p")
     texts = parsed.select(
         *keep,
@@ -72,18 +80,18 @@ def parse(messages: DataFrame, keep: list[str], width: int = WIDTH) -> DataFrame
         numbers.trimmed_array([p.getField(n) for n in amplitude_names(width)]).alias("_t"),
         p.getField(LABEL).alias("_label"),
     )
-    return texts.select("*", numbers.field_codes(F.col("_t")).alias("_codes"))
+    return texts.select("*", numbers.doubles(F.col("_t")).alias("_d"))
 
 
 def checks(width: int = WIDTH) -> dict[str, Column]:
     """Expressions for ``signal``, ``label``, ``status`` and ``reason`` over
     the output of :func:`parse`."""
     reason = F.when(~F.col("_whole"), F.lit("malformed")).otherwise(
-        numbers.row_reason(F.col("_codes"), width, "missing_feature", "not_a_number", "not_finite")
+        numbers.row_reason(F.col("_t"), F.col("_d"), width, "missing_feature", "not_a_number", "not_finite")
     )
     ok = reason.isNull()
     return {
-        "signal": computed_once(F.when(ok, numbers.doubles(F.col("_t")))),
+        "signal": computed_once(F.when(ok, F.col("_d"))),
         "label": computed_once(F.when(ok, numbers.binary_label(F.col("_label")))),
         "status": computed_once(F.when(ok, F.lit(VALID)).otherwise(F.lit(REJECTED))),
         "reason": computed_once(reason),
