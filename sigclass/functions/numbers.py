@@ -7,10 +7,13 @@ scientific literal such as ``1``, ``-0.5``, ``.5`` or ``1.0e-05``. It is a
 sign: ``NaN``, ``inf``, ``-Infinity``. Anything else (empty text, ``abc``,
 Java-only forms such as ``1d`` or ``0x1p3``) is not a number.
 
-A row of many fields is judged through an array of per-field codes made by
-one small lambda (``transform``), so the plan stays the same size however
-wide the row is; a wide row of separate expressions would make every
-micro-batch of a stream slow to plan.
+A row of many fields is judged as a whole: its trimmed texts are cast to
+doubles in one array cast, and the row joined into one string is checked
+against the characters of decimal literals. Rows that pass need only a
+finiteness check; the per-field codes, made by one small lambda
+(``transform``), are computed only for the rare rows that do not. The plan
+stays the same size however wide the row is, which keeps every micro-batch
+of a stream quick to plan.
 """
 
 from __future__ import annotations

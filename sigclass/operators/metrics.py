@@ -154,11 +154,12 @@ def roc_curve(
     per_score = scored.groupBy(*by, score).agg(
         _count(F.col(label) == 1).alias("_pos"), _count(F.col(label) == 0).alias("_neg")
     )
-    ranked = running(per_score, by, score, ["_pos", "_neg"], buckets=buckets)
-    sums = [F.sum("_pos").alias("_P"), F.sum("_neg").alias("_N")]
-    totals = per_score.groupBy(*by).agg(*sums) if by else per_score.agg(*sums)
-    joined = ranked.join(totals, on=by, how="inner") if by else ranked.crossJoin(totals)
-    joined = joined.where((F.col("_P") > 0) & (F.col("_N") > 0))
+    keys = by or ["_all"]
+    if not by:
+        per_score = per_score.withColumn("_all", F.lit(0))
+    ranked = running(per_score, keys, score, ["_pos", "_neg"], buckets=buckets)
+    totals = per_score.groupBy(*keys).agg(F.sum("_pos").alias("_P"), F.sum("_neg").alias("_N"))
+    joined = ranked.join(totals, on=keys, how="inner").where((F.col("_P") > 0) & (F.col("_N") > 0))
     tpr = (F.col("_P") - F.col("_pos_before")).cast("double") / F.col("_P").cast("double")
     fpr = (F.col("_N") - F.col("_neg_before")).cast("double") / F.col("_N").cast("double")
     return joined.select(*by, F.col(score).cast("double").alias("threshold"), tpr.alias("tpr"), fpr.alias("fpr"))
@@ -181,7 +182,12 @@ def evaluate(
     by = list(by)
     counts = with_rates(confusion(scored, by, label, prediction))
     auc = roc_auc(scored, by, score, label, auc_buckets).select(*by, "roc_auc")
-    report = counts.join(auc, on=by, how="left") if by else counts.crossJoin(auc)
+    if not by:
+        # Both sides are single rows: pair them on a constant key.
+        counts, auc, on = counts.withColumn("_all", F.lit(0)), auc.withColumn("_all", F.lit(0)), ["_all"]
+    else:
+        on = by
+    report = counts.join(auc, on=on, how="left")
     return report.select(*by, *COUNT_COLUMNS, *RATE_COLUMNS, "roc_auc")
 
 

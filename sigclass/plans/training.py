@@ -136,8 +136,10 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trained forest's impurity importance of each position, summing to 1."""
-    model, _ = train_and_save(spark, data_dir, "forest")
+    """The impurity importance of each position in the forest that the
+    training job saved for this input (trained first if there is none),
+    summing to 1."""
+    model = saved_model(spark, data_dir, "forest")
     importances = model.stages[-1].featureImportances.toArray().tolist()
     rows = [(i + 1, float(v)) for i, v in enumerate(importances)]
     rows += [(i + 1, 0.0) for i in range(len(rows), WIDTH)]
@@ -145,10 +147,9 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The logistic pipeline's coefficients on the scaled positions 1..187 and
-    its intercept as position 0: position, value."""
-    train = common.train_rows(spark, data_dir)
-    model = models.fit("logistic", train)
-    lr = model.stages[-1]
+    """The coefficients of the logistic pipeline that the training job saved
+    for this input (trained first if there is none) on the scaled positions
+    1..187, and its intercept as position 0: position, value."""
+    lr = saved_model(spark, data_dir, "logistic").stages[-1]
     rows = [(0, float(lr.intercept))] + [(i + 1, float(v)) for i, v in enumerate(lr.coefficients.toArray().tolist())]
     return spark.createDataFrame(rows, "position int, value double")
