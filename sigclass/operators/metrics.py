@@ -69,7 +69,7 @@ def with_rates(counts: DataFrame) -> DataFrame:
 
 
 def roc_auc(
-    scored: DataFrame, by: list[str] = (), score: str = "score", label: str = "label", buckets: int = 64
+    scored: DataFrame, by: list[str] = (), score: str = "score", label: str = "label", buckets: int = 1024
 ) -> DataFrame:
     """Exact area under the ROC curve per group: columns ``by``, p, n_neg, roc_auc.
 
@@ -145,7 +145,7 @@ def roc_auc_binned(
 
 
 def roc_curve(
-    scored: DataFrame, by: list[str] = (), score: str = "score", label: str = "label", buckets: int = 64
+    scored: DataFrame, by: list[str] = (), score: str = "score", label: str = "label", buckets: int = 1024
 ) -> DataFrame:
     """True and false positive rates at every distinct score: columns ``by``,
     threshold, tpr, fpr, where a row counts as positive when its score is at
@@ -171,7 +171,7 @@ def evaluate(
     score: str = "score",
     label: str = "label",
     prediction: str = "prediction",
-    auc_buckets: int = 64,
+    auc_buckets: int = 1024,
 ) -> DataFrame:
     """The full report per group: ``by``, n, tp, fp, tn, fn, accuracy,
     sensitivity, specificity, precision, f1, roc_auc.

@@ -47,7 +47,7 @@ def running(
     values: list[str],
     how: str = "sum",
     inclusive: bool = False,
-    buckets: int = 64,
+    buckets: int = 1024,
     suffix: str = "_before",
 ) -> DataFrame:
     """For every row add ``<value><suffix>``: the sum (or maximum) of ``value``
