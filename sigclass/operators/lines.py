@@ -28,20 +28,24 @@ def header_names(line: Column) -> Column:
     return F.split(F.regexp_replace(strip_cr(line), f"^{BOM}", ""), ",", -1)
 
 
-def last_occurrence_positions(names: Column) -> Column:
-    """0-based positions of the names to keep: a repeated name keeps its last
-    position only."""
+def next_repeat(names: Column) -> Column:
+    """For each 0-based position, the position where its name next appears,
+    or NULL when it does not appear again."""
     n = F.size(names)
-    return F.filter(
+    return F.transform(
         F.sequence(F.lit(0), n - 1),
-        lambda i: ~F.array_contains(F.slice(names, i + 2, n), names.getItem(i)),
+        lambda i: F.when(
+            F.array_position(F.slice(names, i + 2, n), names.getItem(i)) > 0,
+            i + F.array_position(F.slice(names, i + 2, n), names.getItem(i)),
+        ),
     )
 
 
 def headers(lines: DataFrame, key: str = "file_name") -> DataFrame:
-    """One row per file from its line 1: key, names and the positions to keep."""
+    """One row per file from its line 1: key, names and, per position, where
+    the same name appears next (computed once per file)."""
     first = lines.where(F.col("line_no") == 1).select(key, header_names(F.col("line")).alias("names"))
-    return first.select(key, "names", last_occurrence_positions(F.col("names")).alias("keep_at"))
+    return first.select(key, "names", next_repeat(F.col("names")).alias("next_at"))
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
@@ -55,18 +59,29 @@ def named_fields(lines: DataFrame, key: str = "file_name") -> DataFrame:
     """Each data line paired with its file's header: key, line_no, names and
     values (arrays of equal length, text exactly as written).
 
-    Names beyond the line's last field are absent; fields beyond the header
-    are dropped; a repeated name keeps its last field.
+    Names and fields pair up by position as far as both go, so names beyond
+    a short line are absent and fields beyond the header are dropped; when a
+    name repeats among the pairs, its last field wins.
     """
     heads = headers(lines, key)
     body = data_lines(lines).select(key, "line_no", F.split(F.col("line"), ",", -1).alias("fields"))
     joined = body.join(heads, on=key, how="inner")
-    usable = F.filter(F.col("keep_at"), lambda i: i < F.size(F.col("fields")))
-    return joined.select(
+    paired = F.least(F.size("names"), F.size("fields"))
+    kept = joined.select(
         key,
         "line_no",
-        F.transform(usable, lambda i: F.col("names").getItem(i)).alias("names"),
-        F.transform(usable, lambda i: F.col("fields").getItem(i)).alias("values"),
+        "names",
+        "fields",
+        F.filter(
+            F.sequence(F.lit(0), paired - 1),
+            lambda i: F.coalesce(F.col("next_at").getItem(i) >= paired, F.lit(True)),
+        ).alias("_use"),
+    )
+    return kept.select(
+        key,
+        "line_no",
+        F.transform("_use", lambda i: F.col("names").getItem(i)).alias("names"),
+        F.transform("_use", lambda i: F.col("fields").getItem(i)).alias("values"),
     )
 
 
@@ -96,12 +111,13 @@ def typed_fields(lines: DataFrame, width: int = WIDTH) -> DataFrame:
         .otherwise(numbers.row_reason(F.col("_t"), F.col("_d"), width, "not_a_number", "not_a_number", "not_finite"))
     )
     reason = F.coalesce(reason, F.when(F.col("_label").isNull(), F.lit("bad_label")))
-    ok = reason.isNull()
     keep = [c for c in lines.columns if c != "line"]
-    return coded.select(
+    judged = coded.select(*keep, "_d", "_label", computed_once(reason).alias("reason"))
+    ok = F.col("reason").isNull()
+    return judged.select(
         *keep,
         computed_once(F.when(ok, F.col("_d"))).alias("signal"),
         computed_once(F.when(ok, F.col("_label"))).alias("label"),
-        computed_once(F.when(ok, F.lit("valid")).otherwise(F.lit("rejected"))).alias("status"),
-        computed_once(reason).alias("reason"),
+        F.when(ok, F.lit("valid")).otherwise(F.lit("rejected")).alias("status"),
+        "reason",
     )

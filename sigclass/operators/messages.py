@@ -83,27 +83,32 @@ def parse(messages: DataFrame, keep: list[str], width: int = WIDTH) -> DataFrame
     return texts.select("*", numbers.doubles(F.col("_t")).alias("_d"))
 
 
-def checks(width: int = WIDTH) -> dict[str, Column]:
-    """Expressions for ``signal``, ``label``, ``status`` and ``reason`` over
-    the output of :func:`parse`."""
+def checks(parsed: DataFrame, keep: list[str], width: int = WIDTH) -> DataFrame:
+    """The output of :func:`parse` judged: ``keep`` columns, then ``signal``,
+    ``label``, ``status`` and ``reason``.
+
+    The reason is computed in a projection of its own and the other columns
+    read it, so each row is judged once.
+    """
     reason = F.when(~F.col("_whole"), F.lit("malformed")).otherwise(
         numbers.row_reason(F.col("_t"), F.col("_d"), width, "missing_feature", "not_a_number", "not_finite")
     )
-    ok = reason.isNull()
-    return {
-        "signal": computed_once(F.when(ok, F.col("_d"))),
-        "label": computed_once(F.when(ok, numbers.binary_label(F.col("_label")))),
-        "status": computed_once(F.when(ok, F.lit(VALID)).otherwise(F.lit(REJECTED))),
-        "reason": computed_once(reason),
-    }
+    judged = parsed.select(*keep, "_d", "_label", computed_once(reason).alias("reason"))
+    ok = F.col("reason").isNull()
+    return judged.select(
+        *keep,
+        computed_once(F.when(ok, F.col("_d"))).alias("signal"),
+        computed_once(F.when(ok, numbers.binary_label(F.col("_label")))).alias("label"),
+        F.when(ok, F.lit(VALID)).otherwise(F.lit(REJECTED)).alias("status"),
+        "reason",
+    )
 
 
 def decode(messages: DataFrame, keep: tuple[str, ...] = ("topic", "partition", "offset"), width: int = WIDTH) -> DataFrame:
     """Decode the ``value`` column of a message table or stream: ``keep``
     columns, then signal, label, status ('valid' or 'rejected') and reason."""
     present = [c for c in keep if c in messages.columns]
-    exprs = checks(width)
-    return parse(messages, present, width).select(*present, *[c.alias(n) for n, c in exprs.items()])
+    return checks(parse(messages, present, width), present, width)
 
 
 def device(key: Column) -> Column:
@@ -115,19 +120,15 @@ def rejects(messages: DataFrame, width: int = WIDTH) -> DataFrame:
     """Messages that fail decoding, with the raw payload kept for repair:
     topic, partition, offset, timestamp, device, payload, reason."""
     keep = ["topic", "partition", "offset", "timestamp", "key", "value"]
-    reason = checks(width)["reason"]
-    return (
-        parse(messages, keep, width)
-        .select(
-            "topic",
-            "partition",
-            "offset",
-            "timestamp",
-            device(F.col("key")).alias("device"),
-            payload_text(F.col("value")).alias("payload"),
-            reason.alias("reason"),
-        )
-        .where(F.col("reason").isNotNull())
+    judged = checks(parse(messages, keep, width), keep, width)
+    return judged.where(F.col("reason").isNotNull()).select(
+        "topic",
+        "partition",
+        "offset",
+        "timestamp",
+        device(F.col("key")).alias("device"),
+        payload_text(F.col("value")).alias("payload"),
+        "reason",
     )
 
 

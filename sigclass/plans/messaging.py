@@ -164,3 +164,4 @@ MESSAGE_REJECTS_SQL = (
     "WHERE reason IS NOT NULL"
 )
 INGEST_REPLAY_CSV_SQL = sqlparts.TYPED_REPLAY_LINES
+REPLAY_PUBLISH_SQL = sqlparts.REPLAY_MESSAGES

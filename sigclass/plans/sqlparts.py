@@ -257,3 +257,17 @@ REPLAY_SCORED = (
     f"SELECT dec.*, CASE WHEN reason IS NULL THEN 1.0 / (1.0 + exp(-{_MESSAGE_Z})) END AS score "
     f"FROM dec CROSS JOIN ({FIXED_BOUNDS}))"
 )
+
+
+# Replay lines as published messages: header names paired with the line's
+# fields as far as both go, a repeated name keeping its last field.
+REPLAY_MESSAGES = (
+    "WITH raw AS (SELECT file_name, line_no, regexp_replace(line, '\\r$', '') AS line FROM replay_lines), "
+    "h AS (SELECT file_name, string_split(regexp_replace(line, '^' || chr(65279), ''), ',') AS hn FROM raw WHERE line_no = 1), "
+    "d AS (SELECT file_name, line_no, string_split(line, ',') AS fs FROM raw WHERE line_no > 1 AND line <> ''), "
+    "k AS (SELECT d.*, hn, least(len(hn), len(fs)) AS m FROM d JOIN h USING (file_name)), "
+    "u AS (SELECT *, list_filter(range(1, m + 1), lambda j: NOT list_contains(hn[j + 1:m], hn[j])) AS keep FROM k) "
+    "SELECT CASE WHEN starts_with(file_name, 'replay_abnormal') THEN 'ecg.abnormal' "
+    "WHEN starts_with(file_name, 'replay_normal') THEN 'ecg.normal' END AS topic, file_name, line_no, "
+    "to_json(map_from_entries(list_transform(keep, lambda j: {'k': hn[j], 'v': fs[j]})))::VARCHAR AS value FROM u"
+)

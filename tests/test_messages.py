@@ -80,13 +80,15 @@ def test_header_named_fields(spark):
         ("a.csv", 3, ""),
         ("a.csv", 4, "4,5"),
         ("a.csv", 5, "6,7,8,0,extra"),
+        ("a.csv", 6, "9,10,11"),
     ]
     df = spark.createDataFrame(lines, "file_name string, line_no long, line string")
     got = {r.line_no: dict(zip(r.names, r.values)) for r in csvlines.named_fields(df).collect()}
     assert got == {
         2: {"t1": "1", "t2": "3", "label": "1"},
-        4: {"t1": "4"},
+        4: {"t1": "4", "t2": "5"},
         5: {"t1": "6", "t2": "8", "label": "0"},
+        6: {"t1": "9", "t2": "11"},
     }
 
 
