@@ -82,7 +82,7 @@ def window_mean(signal: Column, first: int, last: int) -> Column:
     return total / F.lit(float(len(terms)))
 
 
-def reference_score(signal: Column) -> Column:
+def st_shift_score(signal: Column) -> Column:
     """A model-free MI score: the mean amplitude of positions 10..29 minus the
     mean of positions 35..49. The ST-segment shift of an infarction raises the
     first window against the second, so larger values lean to class 1."""

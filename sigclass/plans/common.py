@@ -46,7 +46,7 @@ def model_free_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid beats with split, the model-free score F and its prediction
     (1 when F > 0): sample_id, subject_id, split, label, score, prediction."""
     beats = valid_split_beats(spark, data_dir)
-    score = signals.reference_score(F.col("signal"))
+    score = signals.st_shift_score(F.col("signal"))
     return beats.select(
         "sample_id",
         "subject_id",

@@ -6,7 +6,7 @@ of them combine partial results inside each task before the shuffle, so a
 device or topic that sends a third of the traffic still adds only one row
 per task to the exchange.
 
-No watermark is set: the contracts count every message, however late, so
+No watermark is set: these reports count every message, however late, so
 their state keeps every group. ``allowed_lateness`` bounds that state for
 long-running feeds by dropping messages later than the given interval.
 """
