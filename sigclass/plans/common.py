@@ -38,8 +38,15 @@ def train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def fixed_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     """The fixed pipeline: scaler bounds from the valid training beats, and
     logistic weights pinned to +0.75 on positions 10..29, -0.75 on 35..49,
-    intercept -1."""
-    return models.fit_fixed(train_rows(spark, data_dir))
+    intercept -1. It is fitted once per application and input and saved;
+    later jobs load it."""
+    path = model_path(spark, data_dir, "fixed")
+    try:
+        return models.load(path)
+    except Exception:
+        model = models.fit_fixed(train_rows(spark, data_dir))
+        models.save(model, path, overwrite=True)
+        return model
 
 
 def model_free_scored(spark: SparkSession, data_dir: str) -> DataFrame:
