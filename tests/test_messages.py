@@ -112,3 +112,26 @@ def test_typed_lines_reasons(spark):
         6: ("not_finite", None), 7: ("bad_label", None), 8: (None, 0), 9: ("field_count", None),
     }
     assert not any(math.isnan(x) for r in csvlines.typed_fields(df, width).collect() if r.signal for x in r.signal)
+
+
+def test_published_samples_read_back_exactly(spark, sf001):
+    from sigclass.plans import common, messaging
+
+    published = messaging.samples_publish(spark, sf001)
+    beats = {r.sample_id: (r.signal, r.label) for r in common.labelled_beats(spark, sf001).collect()}
+    topics = {1: "ecg.abnormal", 0: "ecg.normal"}
+    rows = published.collect()
+    assert len(rows) == spark.read.parquet(f"{sf001}/beat_samples.parquet").count()
+    for r in rows:
+        signal, label = beats[r.sample_id]
+        payload = json.loads(r.value)
+        assert r.topic == topics.get(label, "ecg.live") and r.key == str(r.sample_id)
+        for i, x in enumerate(signal):
+            text = payload.get(f"t{i + 1}")
+            if x is None:
+                assert text is None
+            elif math.isnan(x):
+                assert text == "NaN"
+            else:
+                assert float(text) == x
+        assert payload.get("label") == (None if label is None else str(label))

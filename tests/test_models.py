@@ -120,3 +120,10 @@ def test_prepared_records_are_scored_once_each(spark, sf001):
     ok = recordings.prepare_beats_from_records(spark, sf001).where("status = 'ok'").count()
     assert len(rows) == ok == len({r.record_id for r in rows})
     assert all(0.0 <= r.score <= 1.0 and r.prediction == (1.0 if r.score > 0.5 else 0.0) for r in rows)
+
+
+def test_model_comparison_shares_one_test_set(spark, sf001):
+    rows = {r.model: r for r in training.model_comparison_report(spark, sf001).collect()}
+    assert set(rows) == {"logistic", "forest", "mlp"}
+    assert len({r.n for r in rows.values()}) == 1
+    assert len({(r.tp + r.fn, r.tn + r.fp) for r in rows.values()}) == 1
