@@ -27,6 +27,9 @@ from sigclass.operators.metrics import predict
 FEATURES = "features"
 SCALED = "scaled"
 MODEL_KINDS = ("logistic", "forest", "mlp")
+# Classifiers whose training costs much per row; logistic regression, cheap
+# per row, runs faster on fewer, larger partitions.
+COMPUTE_HEAVY = ("forest", "mlp")
 
 
 def with_features(df: DataFrame, signal: str = "signal") -> DataFrame:
@@ -82,6 +85,8 @@ def fit(kind: str, train: DataFrame, signal: str = "signal", **overrides) -> Pip
     """
     rows = with_features(train, signal).select(FEATURES, F.col(LABEL).cast("double").alias(LABEL))
     _require_rows(rows)
+    if kind in COMPUTE_HEAVY:
+        rows = spread(rows)
     rows = rows.persist()
     try:
         return build_pipeline(kind, **overrides).fit(rows)
@@ -89,6 +94,18 @@ def fit(kind: str, train: DataFrame, signal: str = "signal", **overrides) -> Pip
         rows.unpersist()
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Rows in at least as many partitions as the cluster runs tasks at once.
+
+    Tree and network training cost much per row, so a small input read from
+    a few files would leave most cores idle; a large input already has more
+    partitions than that and is left as it is."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < cores:
+        return rows.repartition(cores)
+    return rows
+
+
 def score(model: PipelineModel, df: DataFrame, signal: str = "signal", keep: list[str] | None = None) -> DataFrame:
     """Score rows with a fitted pipeline: add ``score`` (class-1 probability)
     and ``prediction`` (1.0 when the score is above 0.5). The label, if any, is
