@@ -58,6 +58,9 @@ def running(
     """
     if how not in ("sum", "max"):
         raise ValueError("how must be 'sum' or 'max'")
+    if not keys:
+        out = running(df.withColumn("_all", F.lit(0)), ["_all"], order, values, how, inclusive, buckets, suffix)
+        return out.drop("_all")
     agg = F.sum if how == "sum" else F.max
     b = range_buckets(df, order, buckets)
 
