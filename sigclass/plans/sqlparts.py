@@ -267,7 +267,8 @@ REPLAY_MESSAGES = (
     "d AS (SELECT file_name, line_no, string_split(line, ',') AS fs FROM raw WHERE line_no > 1 AND line <> ''), "
     "k AS (SELECT d.*, hn, least(len(hn), len(fs)) AS m FROM d JOIN h USING (file_name)), "
     "u AS (SELECT *, list_filter(range(1, m + 1), lambda j: NOT list_contains(hn[j + 1:m], hn[j])) AS keep FROM k) "
-    "SELECT CASE WHEN starts_with(file_name, 'replay_abnormal') THEN 'ecg.abnormal' "
+    "SELECT * FROM (SELECT CASE WHEN starts_with(file_name, 'replay_abnormal') THEN 'ecg.abnormal' "
     "WHEN starts_with(file_name, 'replay_normal') THEN 'ecg.normal' END AS topic, file_name, line_no, "
-    "to_json(map_from_entries(list_transform(keep, lambda j: {'k': hn[j], 'v': fs[j]})))::VARCHAR AS value FROM u"
+    "to_json(map_from_entries(list_transform(keep, lambda j: {'k': hn[j], 'v': fs[j]})))::VARCHAR AS value FROM u) "
+    "WHERE topic IS NOT NULL"
 )
