@@ -130,3 +130,18 @@ def test_running_sum_and_max_match_brute_force(spark, pairs):
 def test_auc_is_half_for_identical_scores(spark):
     row = metrics.roc_auc(scored_frame(spark, [(0.5, 1), (0.5, 0), (0.5, 1)])).collect()[0]
     assert math.isclose(row.roc_auc, 0.5)
+
+
+def test_running_totals_split_a_hot_key(spark):
+    from sigclass.operators.running import range_buckets
+
+    # Made-up rows: key 0 holds a third of them.
+    rows = [(0 if i % 3 == 0 else 1 + i % 50, i, i % 7) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k int, o long, v long")
+    sizes = range_buckets(df, "o", 16).groupBy("k", "_range").count().collect()
+    assert max(r["count"] for r in sizes) <= 3000 / 16 * 1.2
+    got = {(r.k, r.o): r.v_before for r in running(df, ["k"], "o", ["v"], buckets=16).collect()}
+    totals = {}
+    for k, o, v in sorted(rows, key=lambda t: t[1]):
+        assert got[(k, o)] == totals.get(k, 0)
+        totals[k] = totals.get(k, 0) + v
