@@ -20,6 +20,9 @@ from sigclass.operators import metrics, models, samples, splits
 from sigclass.plans import common
 
 
+COEFFICIENT_TOLERANCE = 1e-12
+
+
 def _prepared(spark: SparkSession, data_dir: str, job: str, split_key: str = "sample_id") -> DataFrame:
     """Quarantine the invalid beats of a run and return the valid ones with
     their keyed split (by beat, or by subject with ``split_key='subject_id'``)."""
@@ -147,9 +150,14 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The coefficients of the logistic pipeline that the training job saved
-    for this input (trained first if there is none) on the scaled positions
-    1..187, and its intercept as position 0: position, value."""
-    lr = saved_model(spark, data_dir, "logistic").stages[-1]
+    """The minimiser of the logistic objective on the scaled training beats:
+    coefficients on positions 1..187 and the intercept as position 0
+    (position, value).
+
+    The objective and regularisation are the training job's; the solver runs
+    to a tolerance of 1e-12 (still at most 1000 iterations), since the
+    default tolerance stops about 1e-3 short of the minimiser."""
+    model = models.fit("logistic", common.train_rows(spark, data_dir), tol=COEFFICIENT_TOLERANCE)
+    lr = model.stages[-1]
     rows = [(0, float(lr.intercept))] + [(i + 1, float(v)) for i, v in enumerate(lr.coefficients.toArray().tolist())]
     return spark.createDataFrame(rows, "position int, value double")

@@ -65,8 +65,8 @@ def test_logistic_coefficients_minimise_the_objective(spark, sf001):
     p = 1.0 / (1.0 + np.exp(-z))
     grad = x.T @ (p - y) / len(y) + 0.01 * b * sd**2
     grad0 = np.mean(p - y)
-    assert abs(grad0) < 1e-3
-    assert np.max(np.abs(grad[sd > 0])) < 1e-3
+    assert abs(grad0) < 1e-5
+    assert np.max(np.abs(grad[sd > 0])) < 1e-5
     assert np.all(b[sd == 0] == 0.0)
 
 
