@@ -79,7 +79,9 @@ def replay_groups(messages: DataFrame) -> DataFrame:
 
     Payloads are compared through their SHA-256 digest, so the state holds
     32 bytes per group instead of the payload. A message without a payload is
-    never a copy: it forms a group of its own.
+    never a copy: it forms a group of its own. On a stream the state keeps
+    one small row per distinct message, since a retry may come at any time;
+    the first copy and the count stay exact however late it arrives.
     """
     digest = F.when(F.col("value").isNotNull(), F.sha2(F.col("value"), 256)).otherwise(
         F.concat_ws(":", F.lit("none"), F.col("partition").cast("string"), F.col("offset").cast("string"))
