@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sigclass.llm import simhash
+from sigclass.llm import repeats, simhash
 from sigclass.sources.tables import read_table
 
 
@@ -12,3 +12,9 @@ def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its SimHash fingerprint over 3-word shingles and the
     component of documents at most 2 bits apart that it belongs to."""
     return simhash.near_duplicates(read_table(spark, data_dir, "documents"), shingle=3, max_distance=2)
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many of its words lie in 50-word passages that an earlier
+    document has, and the digest of the words that stay."""
+    return repeats.with_digest(repeats.remove_repeats(read_table(spark, data_dir, "documents"), length=50))

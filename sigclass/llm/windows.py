@@ -72,7 +72,7 @@ class Runs(NamedTuple):
     windows, hash of the anchor, and hash of all that the run's windows cover."""
 
     start: np.ndarray
-    count: np.ndarray
+    windows: np.ndarray
     anchor: np.ndarray
     content: np.ndarray
 
