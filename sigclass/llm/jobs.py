@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sigclass.llm import repeats, simhash
+from sigclass.llm import repeats, simhash, suffixes
 from sigclass.sources.tables import read_table
 
 
@@ -18,3 +18,9 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many of its words lie in 50-word passages that an earlier
     document has, and the digest of the words that stay."""
     return repeats.with_digest(repeats.remove_repeats(read_table(spark, data_dir, "documents"), length=50))
+
+
+def remove_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many of its bytes lie in 200-byte strings found elsewhere
+    too, in how many stretches, and the digest of the bytes that stay."""
+    return suffixes.with_digest(suffixes.remove_repeated_strings(read_table(spark, data_dir, "documents"), length=200))

@@ -60,10 +60,10 @@ def repeated_runs(docs: DataFrame, values_of: Callable[[str], np.ndarray], lengt
     return written(runs.join(anchors.where("n > 1").select("anchor", "mixed"), "anchor"), "repeats")
 
 
-def with_spans(docs: DataFrame, runs: DataFrame) -> DataFrame:
-    """``docs`` with column ``spans``: the (start, windows) pairs of its rows in
-    ``runs``, NULL where it has none."""
-    spans = runs.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
+def with_spans(docs: DataFrame, runs: DataFrame, *more: str) -> DataFrame:
+    """``docs`` with column ``spans``: start, windows and columns ``more`` of its
+    rows in ``runs``, NULL where it has none."""
+    spans = runs.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "windows", *more)).alias("spans"))
     found = spans.withColumnsRenamed({"doc_id": "_doc_id", "text_key": "_text_key"})
     match = docs.doc_id.eqNullSafe(found._doc_id) & (docs.text_key == found._text_key)
     return docs.join(found, match, "left").drop("_doc_id", "_text_key")
