@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sigclass.llm import repeats, simhash, suffixes
+from sigclass.llm import quality, repeats, simhash, suffixes
 from sigclass.sources.tables import read_table
 
 
@@ -24,3 +25,13 @@ def remove_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many of its bytes lie in 200-byte strings found elsewhere
     too, in how many stretches, and the digest of the bytes that stay."""
     return suffixes.with_digest(suffixes.remove_repeated_strings(read_table(spark, data_dir, "documents"), length=200))
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score from a network trained on labelled documents,
+    a third of which (by a checksum of the id) is held out for judging it."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    net = quality.train(docs, labels.where(~held_out))
+    scored = quality.with_score(docs.select("doc_id", "text"), net)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
