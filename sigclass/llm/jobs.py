@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sigclass.llm import quality, repeats, simhash, suffixes
+from sigclass.llm import packing, quality, repeats, simhash, suffixes
 from sigclass.sources.tables import read_table
 
 
@@ -35,3 +37,11 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     net = quality.train(docs, labels.where(~held_out))
     scored = quality.with_score(docs.select("doc_id", "text"), net)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document tokenized and placed in training sequences of 2048 tokens. The
+    tokenizer's file lies in the folder named by TOKENIZER_DIR."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.tokenized_pieces(read_table(spark, data_dir, "documents"), tokenizer, 2048, with_ids=False)
+    return packing.pack(pieces, 2048)
