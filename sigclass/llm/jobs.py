@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sigclass.llm import packing, quality, repeats, simhash, suffixes
+from sigclass import session
+from sigclass.llm import packing, quality, repeats, simhash, suffixes, warc
 from sigclass.sources.tables import read_table
 
 
@@ -45,3 +46,15 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = packing.tokenized_pieces(read_table(spark, data_dir, "documents"), tokenizer, 2048, with_ids=False)
     return packing.pack(pieces, 2048)
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages as WARC records, equal payloads once, and list what reading
+    the archives back gives."""
+    folder = session.run_folder(spark, "archives")
+    warc.write_archives(read_table(spark, data_dir, "pages"), folder, least=0)
+    records = warc.read_archives(spark, folder, with_payload=False).where("status = 'record'")
+    page = lambda name: F.regexp_extract(name, "^urn:page:(-?[0-9]+):", 1).try_cast("long")
+    return records.select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
+    )
