@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sigclass import session
-from sigclass.llm import packing, quality, repeats, simhash, suffixes, warc
+from sigclass.llm import licences, packing, quality, repeats, simhash, suffixes, warc
 from sigclass.sources.tables import read_table
 
 
@@ -58,3 +58,18 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
     )
+
+
+def scan_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the licences named by a phrase or found by a template."""
+    found = licences.find_licences(read_table(spark, data_dir, "documents"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("places").cast("long").alias("n_base"),
+        F.array_min("places").alias("first_word"),
+        F.array_max("places").alias("last_word"),
+        F.array_join("phrase_labels", ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union("phrase_labels", "template_labels")), ",").alias("labels"),
+        "score",
+    )
