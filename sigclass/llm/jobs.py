@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sigclass import session
-from sigclass.llm import licences, packing, quality, repeats, simhash, suffixes, warc
+from sigclass.llm import contamination, licences, packing, quality, repeats, simhash, suffixes, warc
 from sigclass.sources.tables import read_table
 
 
@@ -73,3 +73,9 @@ def scan_licences(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_join(F.array_sort(F.array_union("phrase_labels", "template_labels")), ",").alias("labels"),
         "score",
     )
+
+
+def find_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold at least 0.8 of the 5-word shingles of a benchmark item."""
+    found = contamination.find_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.drop("text_key")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sigclass import session
 
@@ -17,3 +18,13 @@ def written(df: DataFrame, job: str) -> DataFrame:
     path = session.run_folder(spark, job)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+#: Rows of a few keys each that every executor can hold.
+SMALL = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """``df`` marked for a broadcast join if it has at most ``SMALL`` rows; otherwise
+    as it is, for a shuffled join. Its rows must be narrow."""
+    return F.broadcast(df) if df.limit(SMALL + 1).count() <= SMALL else df
