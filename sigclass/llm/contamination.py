@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sigclass.llm.passages import keyed
-from sigclass.llm.tables import broadcast_if_small, written
+from sigclass.llm.tables import broadcast_if_small, let, written
 
 
 def _words(text: Column) -> Column:
@@ -27,14 +27,13 @@ def _words(text: Column) -> Column:
 
 
 def _windows(items: Column, size: int, of: Callable[..., Column]) -> Column:
-    """``of`` applied to each ``size`` consecutive elements. The array is bound to a
-    variable first, so that it is made once and not for every window."""
+    """``of`` applied to each ``size`` consecutive elements."""
     def all_of(found: Column) -> Column:
         starts = F.sequence(F.lit(0), F.size(found) - size)
         windows = F.transform(starts, lambda i: of(*(F.get(found, i + j) for j in range(size))))
         return F.when(F.size(found) >= size, windows)
 
-    return F.get(F.transform(F.array(items), all_of), F.lit(0))
+    return let(items, all_of)
 
 
 def shingles(text: Column, size: int) -> Column:

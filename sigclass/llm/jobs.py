@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sigclass import session
-from sigclass.llm import contamination, licences, packing, quality, repeats, simhash, suffixes, warc
+from sigclass.llm import contamination, credentials, licences, packing, quality, repeats, simhash, suffixes, warc
 from sigclass.sources.tables import read_table
 
 
@@ -79,3 +79,13 @@ def find_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold at least 0.8 of the 5-word shingles of a benchmark item."""
     found = contamination.find_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
     return found.drop("text_key")
+
+
+def find_credentials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strings in documents that may be credentials, with a forest's judgement. Values
+    are shown by their first characters and a digest only."""
+    found = credentials.find_credentials(read_table(spark, data_dir, "documents"), path="source")
+    return found.select(
+        "doc_id", "word", F.length("value").alias("length"), F.substring("value", 1, 4).alias("starts_with"),
+        F.sha2("value", 256).alias("value_sha256"), "score", (F.col("score") >= 0.5).alias("is_credential"),
+    )

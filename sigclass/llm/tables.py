@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sigclass import session
@@ -28,3 +30,8 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     """``df`` marked for a broadcast join if it has at most ``SMALL`` rows; otherwise
     as it is, for a shuffled join. Its rows must be narrow."""
     return F.broadcast(df) if df.limit(SMALL + 1).count() <= SMALL else df
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
