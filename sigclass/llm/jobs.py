@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sigclass import session
-from sigclass.llm import contamination, credentials, licences, packing, quality, repeats, simhash, suffixes, warc
+from sigclass.llm import contamination, credentials, licences, neighbours, packing, quality, repeats, simhash, suffixes, warc
 from sigclass.sources.tables import read_table
 
 
@@ -36,7 +36,7 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     net = quality.train(docs, labels.where(~held_out))
-    scored = quality.with_score(docs.select("doc_id", "text"), net)
+    scored = docs.select("doc_id", quality.score(F.col("text"), net).alias("score"))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
@@ -89,3 +89,8 @@ def find_credentials(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "word", F.length("value").alias("length"), F.substring("value", 1, 4).alias("starts_with"),
         F.sha2("value", 256).alias("value_sha256"), "score", (F.col("score") >= 0.5).alias("is_credential"),
     )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 nearest neighbours of every hundredth vector among all others."""
+    return neighbours.nearest(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, most=10)

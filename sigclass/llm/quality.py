@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Bytes under a filter, filters, bytes from one position to the next.
@@ -161,13 +161,12 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = 3000, longest: int = 2
     return fit(list(sample.text), sample.quality.to_numpy())
 
 
-def with_score(docs: DataFrame, net: ByteNetwork) -> DataFrame:
-    """``docs`` with column ``score``, the probability of good quality of the whole
-    text; NULL texts count as empty. A column of that name is replaced."""
+def score(text: Column, net: ByteNetwork) -> Column:
+    """The probability of good quality of a whole text; NULL counts as empty."""
 
     @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def of_batch(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series(net.score(list(texts)))
 
-    return docs.withColumn("score", score("text"))
+    return of_batch(text)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from sigclass.llm.components import connected_components
-from sigclass.llm.tables import written
+from sigclass.llm.tables import broadcast_if_small, written
 
 BITS = 64
 #: Fingerprints under one variant up to which they are compared in pairs.
@@ -123,15 +123,34 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2) ->
     doc_id join their component but never name it; a component of such rows
     only has no id. Columns other than doc_id and text are ignored.
     """
+    return _components(docs, shingle, max_distance).select(
+        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
+    )
+
+
+def _components(docs: DataFrame, shingle: int, max_distance: int) -> DataFrame:
+    """doc_id, text_key, bits, root (names a component), component_id per row."""
     if not 0 <= max_distance <= 3:
         raise ValueError("max_distance must be between 0 and 3 bits")
-    marked = written(docs.select("doc_id", fingerprints(F.col("text"), shingle).alias("bits")), "simhash")
+    marked = docs.select("doc_id", F.xxhash64("text").alias("text_key"), fingerprints(F.col("text"), shingle).alias("bits"))
+    marked = written(marked, "simhash")
     firsts = marked.groupBy("bits").agg(F.min("doc_id").alias("first"))
     roots = connected_components(fingerprint_links(firsts.select("bits"), max_distance))
     placed = firsts.join(roots.withColumnRenamed("node", "bits"), "bits", "left").select(
         "bits", "first", F.coalesce("root", "bits").alias("root")
     )
     named = placed.join(placed.groupBy("root").agg(F.min("first").alias("component_id")), "root")
-    return marked.join(named.select("bits", "component_id"), "bits").select(
-        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
-    )
+    return marked.join(named.select("bits", "root", "component_id"), "bits")
+
+
+def without_near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2) -> DataFrame:
+    """One row of ``docs``, with all its columns, of each component of near-duplicates:
+    the one with the smallest doc_id. Rows without a doc_id stay only if all are."""
+    found = _components(docs, shingle, max_distance)
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
+    copies = found.groupBy("root", "doc_id", "text_key").agg(F.count("*").alias("rows"))
+    kept = written(copies.groupBy("root").agg(F.min_by(F.struct(place.alias("at"), "rows"), place).alias("kept")).select("kept.at.*", "kept.rows"), "simhash")
+    same = docs.doc_id.eqNullSafe(F.col("_id")) & (F.xxhash64(docs.text) == F.col("_key"))
+    single = docs.join(broadcast_if_small(kept.where("rows = 1")), same, "left_semi")
+    repeated = docs.join(broadcast_if_small(kept.where("rows > 1")), same, "left_semi")
+    return single.unionByName(repeated.dropDuplicates(["doc_id", "text"]))

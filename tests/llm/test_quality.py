@@ -55,5 +55,6 @@ def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, "a"), (1, "", "b"), (None, "x" * 70000, "c")], "doc_id long, text string, score string")
     for labels in ([], [(1, 1), (1, 0), (None, 0), (7, None), (8, 5)]):
         net = quality.train(docs, spark.createDataFrame(labels, "doc_id long, quality int"))
-        assert [0 <= r.score <= 1 for r in quality.with_score(docs, net).collect()] == [True] * 3
-    assert quality.with_score(docs.limit(0), net).count() == 0
+        scores = docs.select(quality.score(docs.text, net).alias("score"))
+        assert [0 <= r.score <= 1 for r in scores.collect()] == [True] * 3
+    assert docs.limit(0).select(quality.score(docs.text, net)).collect() == []

@@ -63,3 +63,6 @@ def test_odd_rows(spark):
     assert found == {(5, False): 3, (3, False): 3, (None, False): found[None, False], (9, True): 8, (8, True): 8}
     assert simhash.near_duplicates(docs).count() == len(rows)
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
+    kept = simhash.without_near_duplicates(docs).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, "z"), (3, "a b c d"), (8, "")]
+    assert simhash.without_near_duplicates(docs.limit(0)).count() == 0
