@@ -24,8 +24,8 @@ from sigclass.llm.tables import written
 
 #: Id that ends every document.
 END = 0
-#: Words whose ids a task remembers.
-REMEMBERED = 800_000
+#: Words whose ids a task remembers, and ids of pieces that it holds before passing them on.
+REMEMBERED, HELD = 500_000, 1_000_000
 
 
 class WordTokenizer:
@@ -96,15 +96,20 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, size: int, with_ids: bool
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = WordTokenizer(tokenizer)
+        names = ["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids
+        frame = lambda rows: pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
         for batch in batches:
-            rows = []
+            rows, held = [], 0
             for doc_id, ids in zip(batch.doc_id.astype("Int64"), encoder.ids(t or "" for t in batch.text)):
                 ids = np.append(ids, np.uint32(END)).astype("<u4")
                 for piece, start in enumerate(range(0, len(ids), size)):
                     part = ids[start : start + size]
                     rows.append((doc_id, piece, start, len(part), crc32(part.tobytes())) + (part.astype(np.int32),) * with_ids)
-            frame = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids)
-            yield frame.astype({"doc_id": "Int64"})
+                held += len(ids)
+                if held > HELD:
+                    yield frame(rows)
+                    rows, held = [], 0
+            yield frame(rows)
 
     return docs.select("doc_id", "text").mapInPandas(cut, columns)
 
