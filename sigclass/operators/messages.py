@@ -39,26 +39,17 @@ def payload_text(value: Column) -> Column:
     return value.cast("string")
 
 
-_MALFORMED = "_malformed"
+def _parsed_payload(text: Column, width: int) -> Column:
+    """The payload parsed once, as the elements of a JSON array around it: one
+    struct of texts if it is a single object, and anything else if it is not."""
+    strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(payload_schema(width)), strict)
 
 
-def _parsed_payload(text: Column, width: int) -> Column:
-    """The payload parsed once into a struct of texts; a payload that is not
-    JSON, or JSON but not an object, lands in the ``_malformed`` field."""
-    schema = T.StructType([*payload_schema(width).fields, T.StructField(_MALFORMED, T.StringType(), True)])
-    return F.from_json(text, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _MALFORMED})
-
-
-def _whole_object(parsed: Column, text: Column) -> Column:
-    """True when the text is one complete JSON object, nothing around it."""
-    trimmed = F.trim(text)
-    return F.coalesce(
-        parsed.isNotNull()
-        & parsed.getField(_MALFORMED).isNull()
-        & trimmed.startswith("{")
-        & trimmed.endswith("}"),
-        F.lit(False),
-    )
+def _whole_object(parsed: Column) -> Column:
+    """True when the text is one complete JSON object, with nothing but white
+    space around it."""
+    return F.coalesce((F.size(parsed) == 1) & F.get(parsed, F.lit(0)).isNotNull(), F.lit(False))
 
 
 def parse(messages: DataFrame, keep: list[str], width: int = WIDTH) -> DataFrame:
@@ -71,8 +62,8 @@ def parse(messages: DataFrame, keep: list[str], width: int = WIDTH) -> DataFrame
     parsed once and each field read once.
     """
     text = F.col("value").cast("string")
-    parsed = messages.select(*keep, text.alias("_text"), _parsed_payload(text, width).alias("_p"))
-    parsed = parsed.select(*keep, "_p", _whole_object(F.col("_p"), F.col("_text")).alias("_whole"))
+    parsed = messages.select(*keep, _parsed_payload(text, width).alias("_a"))
+    parsed = parsed.select(*keep, F.get("_a", F.lit(0)).alias("_p"), _whole_object(F.col("_a")).alias("_whole"))
     p = F.col("_p")
     texts = parsed.select(
         *keep,

@@ -30,6 +30,8 @@ MODEL_KINDS = ("logistic", "forest", "mlp")
 # Classifiers whose training costs much per row; logistic regression, cheap
 # per row, runs faster on fewer, larger partitions.
 COMPUTE_HEAVY = ("forest", "mlp")
+# Raise it for training tables of many gigabytes.
+TRAINING_PARTITIONS = 64
 
 
 def with_features(df: DataFrame, signal: str = "signal") -> DataFrame:
@@ -94,16 +96,14 @@ def fit(kind: str, train: DataFrame, signal: str = "signal", **overrides) -> Pip
         rows.unpersist()
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Rows in at least as many partitions as the cluster runs tasks at once.
+def spread(rows: DataFrame, partitions: int = TRAINING_PARTITIONS) -> DataFrame:
+    """Rows dealt by their content into a fixed number of partitions.
 
-    Tree and network training cost much per row, so a small input read from
-    a few files would leave most cores idle; a large input already has more
-    partitions than that and is left as it is."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < cores:
-        return rows.repartition(cores)
-    return rows
+    Tree and network training cost much per row, so rows read from a few files
+    would leave most cores idle. Seeded training also depends on how rows are
+    dealt, so it must not follow from the files or the cluster: the same rows
+    give the same model for the same ``partitions``."""
+    return rows.repartition(partitions, F.xxhash64(vector_to_array(F.col(FEATURES)), F.col(LABEL)))
 
 
 def score(model: PipelineModel, df: DataFrame, signal: str = "signal", keep: list[str] | None = None) -> DataFrame:
@@ -139,6 +139,12 @@ def load(path: str, spark: SparkSession | None = None) -> PipelineModel:
     return reader.load(path)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether something is saved at ``path``; whether it can be loaded is for ``load`` to say."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+
+
 def fit_scaler(train: DataFrame, signal: str = "signal") -> MinMaxScalerModel:
     """Fit only the min-max scaler on the training rows."""
     rows = with_features(train, signal).select(FEATURES)
@@ -185,8 +191,9 @@ def fit_fixed(train: DataFrame, signal: str = "signal", weights: list[float] | N
 
     The weights are pinned through the public API: lower and upper bounds on
     coefficients and intercept are set equal, so the solver has nothing to
-    move. Columns of the training rows that are constant get weight 0, as
-    MLlib does for any feature without spread.
+    move. The logistic stage is fitted on two scaled rows, all zeros and all
+    ones: in them every position has a spread, without which MLlib would drop
+    its weight, also where a position is constant in ``train``.
     """
     if weights is None:
         weights, default_intercept = fixed_weights()
@@ -206,6 +213,6 @@ def fit_fixed(train: DataFrame, signal: str = "signal", weights: list[float] | N
         upperBoundsOnIntercepts=icpt,
         threshold=THRESHOLD,
     )
-    rows = with_features(train, signal).select(FEATURES, F.col(LABEL).cast("double").alias(LABEL))
-    _require_rows(rows)
-    return Pipeline(stages=[scaler(), lr]).fit(rows)
+    ends = [(Vectors.dense([x] * n), x) for x in (0.0, 1.0)]
+    pinned = lr.fit(train.sparkSession.createDataFrame(ends, [SCALED, LABEL]))
+    return PipelineModel(stages=[fit_scaler(train, signal), pinned])

@@ -41,12 +41,9 @@ def fixed_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     intercept -1. It is fitted once per application and input and saved;
     later jobs load it."""
     path = model_path(spark, data_dir, "fixed")
-    try:
-        return models.load(path)
-    except Exception:
-        model = models.fit_fixed(train_rows(spark, data_dir))
-        models.save(model, path, overwrite=True)
-        return model
+    if not models.exists(spark, path):
+        models.save(models.fit_fixed(train_rows(spark, data_dir)), path, overwrite=True)
+    return models.load(path)
 
 
 def model_free_scored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,5 +68,10 @@ def dataset_tag(data_dir: str) -> str:
 
 
 def model_path(spark: SparkSession, data_dir: str, kind: str) -> str:
-    """Where the training job of ``kind`` saves its pipeline for this input."""
+    """Where the training job of ``kind`` saves its pipeline for this input: under the
+    folder named by the setting ``spark.sigclass.models``, where other applications
+    find it too, or else in a folder of this application."""
+    root = spark.conf.get("spark.sigclass.models", None)
+    if root:
+        return "/".join([root.rstrip("/"), dataset_tag(data_dir), kind])
     return session.app_folder(spark, "models", dataset_tag(data_dir), kind)

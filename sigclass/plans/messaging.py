@@ -113,7 +113,7 @@ def publish_replay(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
     """Publish the replay files' lines to the topic folder ``path``; returns
     the published messages as read back from it."""
     msgs = replay_messages(tables.replay_lines(spark, data_dir)).where(F.col("topic").isNotNull())
-    ordered = msgs.repartition("file_name").sortWithinPartitions("file_name", "line_no")
+    ordered = msgs.repartitionByRange("file_name", "line_no").sortWithinPartitions("file_name", "line_no")
     topics.publish(ordered.select("key", "value", "topic"), path=path)
     return topics.read_topics(spark, path, stream=False)
 

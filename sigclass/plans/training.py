@@ -97,13 +97,12 @@ def model_comparison_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_model(spark: SparkSession, data_dir: str, kind: str = "logistic") -> PipelineModel:
     """The pipeline the training job of ``kind`` saved for this input; it is
-    trained and saved first when the application has none yet."""
+    trained and saved first where there is none yet. A saved model that cannot
+    be loaded is an error."""
     path = common.model_path(spark, data_dir, kind)
-    try:
-        return models.load(path)
-    except Exception:
+    if not models.exists(spark, path):
         train_and_save(spark, data_dir, kind, path)
-        return models.load(path)
+    return models.load(path)
 
 
 def batch_score_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:

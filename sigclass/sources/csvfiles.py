@@ -1,9 +1,8 @@
 """Class CSV files in the training format: a header line, then 187 amplitudes
 and a label per line, comma-separated.
 
-Reading binds fields by position against the declared schema with Spark's
-own CSV parser (``from_csv``), over numbered lines so each row keeps its file
-and line number. Writing produces headered CSV folders, one per class.
+Typed reading splits numbered lines on commas and binds fields by position,
+so each row keeps its file and line number. Writing produces headered CSV folders, one per class.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sigclass.config import LABEL, WIDTH, amplitude_names
-from sigclass.functions import signals
+from sigclass.functions import numbers, signals
 from sigclass.operators import lines as csvlines
 from sigclass.sources.text import read_lines
 
@@ -36,20 +35,20 @@ def parse_typed(lines: DataFrame, width: int = WIDTH) -> DataFrame:
     """Typed rows from numbered CSV lines (file_name, line_no, line).
 
     Line 1 of each file is its header and is skipped; blank lines are skipped.
-    Amplitudes are doubles ('NaN' and 'Infinity' included); an empty,
+    Fields split on every comma; quotes mean nothing. Amplitudes are doubles
+    ('NaN' and 'Infinity' included); an empty,
     non-numeric or missing field is NULL; fields past the label are ignored.
     The label is read as a number and kept only when it is 0 or 1.
     Returns file_name, line_no, signal, label.
     """
-    schema = declared_schema(width, T.DoubleType())
-    body = csvlines.data_lines(lines)
-    parsed = body.select("file_name", "line_no", F.from_csv(F.col("line"), schema.simpleString(), CSV_OPTIONS).alias("_r"))
-    label = F.col(f"_r.{LABEL}")
-    return parsed.select(
+    split = csvlines.data_lines(lines).select("file_name", "line_no", F.split("line", ",", -1).alias("_f"))
+    texts = F.transform(F.sequence(F.lit(0), F.lit(width - 1)), lambda i: numbers.trimmed(F.get("_f", i)))
+    number = lambda t: F.when(numbers.field_code(t) != numbers.NOT_A_NUMBER, numbers.to_double(t))
+    return split.select(
         "file_name",
         "line_no",
-        F.array(*[F.col(f"_r.{n}") for n in amplitude_names(width)]).alias("signal"),
-        F.when(label.isin(0.0, 1.0), label.cast("bigint")).alias(LABEL),
+        F.transform(texts, number).alias("signal"),
+        numbers.binary_label(F.get("_f", F.lit(width))).alias(LABEL),
     )
 
 

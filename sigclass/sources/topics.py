@@ -48,9 +48,8 @@ def _offset_filter(df: DataFrame, starting_offsets: dict[str, dict[int, int]] |
 def _stream_path(spark: SparkSession, path: str) -> str:
     """The file stream source watches folders. A log held in one Parquet file
     is watched through a glob that matches just that file."""
-    files = spark.read.parquet(path).inputFiles()
-    name = path.rstrip("/").rsplit("/", 1)[-1]
-    if len(files) == 1 and files[0].rstrip("/").endswith("/" + name):
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if folder.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(folder).isFile():
         trimmed = path.rstrip("/")
         return f"{trimmed[:-1]}[{trimmed[-1]}]"
     return path

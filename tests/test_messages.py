@@ -135,3 +135,15 @@ def test_published_samples_read_back_exactly(spark, sf001):
             else:
                 assert float(text) == x
         assert payload.get("label") == (None if label is None else str(label))
+
+
+def test_payload_must_be_one_json_object(spark):
+    good = '{"t1":"1","t2":2}'
+    cases = {
+        good + good: "malformed", good + " junk {}": "malformed", good + "," + good: "malformed", f"[{good}]": "malformed",
+        "{'t1':'1','t2':'2'}": "malformed", '{"t1":NaN,"t2":1}': "malformed", '{"t1":"NaN","t2":1}': "not_finite",
+        good + "\r\n": None, "\t " + good: None,
+    }
+    table = spark.createDataFrame([(i, bytearray(c.encode())) for i, c in enumerate(cases)], "offset long, value binary")
+    found = {r.offset: r.reason for r in codec.decode(table, ("offset",), width=2).collect()}
+    assert found == dict(enumerate(cases.values()))

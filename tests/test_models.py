@@ -3,11 +3,15 @@ the fitted objective and the guard against label leakage."""
 
 from __future__ import annotations
 
+import math
+import random
+
 import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from sigclass.config import WIDTH
 from sigclass.operators import metrics, models, samples
 from sigclass.plans import common, training
 
@@ -112,14 +116,22 @@ def test_subject_split_report_has_both_splits(spark, sf001):
     assert all(r.n == r.tp + r.fp + r.tn + r.fn for r in report.values())
 
 
-def test_prepared_records_are_scored_once_each(spark, sf001):
-    from sigclass.plans import recordings
+def test_fixed_model_keeps_constant_positions(spark):
+    rng = random.Random(1)
+    rows = [([rng.random() for _ in range(WIDTH)], i % 2) for i in range(20)]
+    for signal, _ in rows:
+        signal[14] = signal[39] = 0.25
+    beats = spark.createDataFrame(rows, "signal array<double>, label long")
+    model = models.fit_fixed(beats)
+    bounds = [(min(s[i] for s, _ in rows), max(s[i] for s, _ in rows)) for i in range(WIDTH)]
+    weights, intercept = models.fixed_weights()
 
-    scored = recordings.score_prepared_records(spark, sf001)
-    rows = scored.collect()
-    ok = recordings.prepare_beats_from_records(spark, sf001).where("status = 'ok'").count()
-    assert len(rows) == ok == len({r.record_id for r in rows})
-    assert all(0.0 <= r.score <= 1.0 and r.prediction == (1.0 if r.score > 0.5 else 0.0) for r in rows)
+    def expected(signal):
+        scaled = [(x - lo) / (hi - lo) if hi > lo else 0.5 for x, (lo, hi) in zip(signal, bounds)]
+        return 1 / (1 + math.exp(-(intercept + sum(w * x for w, x in zip(weights, scaled)))))
+
+    found = sorted(r.score for r in models.score(model, beats).collect())
+    assert found == pytest.approx(sorted(expected(s) for s, _ in rows), abs=1e-12)
 
 
 def test_model_comparison_shares_one_test_set(spark, sf001):

@@ -45,3 +45,12 @@ def test_class_folders_read_back(spark):
         back += [(name, [r.t1, r.t2, r.t3], r.label) for r in read.collect()]
     want = [("abnormal" if y == 1 else "normal", s, y) for s, y in rows]
     assert sorted(back, key=str) == sorted(want, key=str)
+
+
+def test_typed_fields_are_strict(spark):
+    lines = spark.createDataFrame(
+        [("f", 1, "t1,t2,t3,label"), ("f", 2, "1d,0x1p3,Infinity,1.0"), ("f", 3, '"0.5,0.25",1,1'), ("f", 4, " 2 ,")],
+        "file_name string, line_no long, line string",
+    )
+    rows = {r.line_no: (r.signal, r.label) for r in csvfiles.parse_typed(lines, width=3).collect()}
+    assert rows == {2: ([None, None, float("inf")], 1), 3: ([None, None, 1.0], 1), 4: ([2.0, None, None], None)}
