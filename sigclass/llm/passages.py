@@ -57,7 +57,9 @@ def repeated_runs(docs: DataFrame, values_of: Callable[[str], np.ndarray], lengt
     anchors = runs.groupBy("anchor").agg(
         F.count("*").alias("n"), (F.min("content") != F.max("content")).alias("mixed")
     )
-    return written(runs.join(anchors.where("n > 1").select("anchor", "mixed"), "anchor"), "repeats")
+    # Written first: a join right on top of the aggregation could not split a frequent anchor.
+    shared = written(anchors.where("n > 1").select("anchor", "mixed"), "repeats")
+    return written(runs.join(shared, "anchor"), "repeats")
 
 
 def with_spans(docs: DataFrame, runs: DataFrame, *more: str) -> DataFrame:

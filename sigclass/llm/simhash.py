@@ -97,7 +97,9 @@ def fingerprint_links(points: DataFrame, max_distance: int) -> DataFrame:
     most 65 that are all linked to each other, so one link to the smallest of
     each group connects them.
     """
-    index = _variants(points, max_distance)
+    # A small table would otherwise be read by a few tasks, which then make 64 rows of each.
+    parts = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    index = _variants(points.repartition(parts, "bits"), max_distance)
     sizes = index.groupBy("blank", "rest").count().where("count > 1")
     shared = written(index.join(sizes, ["blank", "rest"]), "simhash")
     few = shared.where(F.col("count") <= PAIRED).select("blank", "rest", "bits")
