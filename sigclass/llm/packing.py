@@ -9,6 +9,7 @@ which sequences. Pieces then take their slots by a join on length and rank.
 from __future__ import annotations
 
 import os
+import re
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 from itertools import chain, repeat
@@ -28,9 +29,21 @@ END = 0
 REMEMBERED, HELD = 500_000, 1_000_000
 
 
+_CLOSING = re.compile(rb"(?<=[a-z0-9])([.,])(?=[ \n])")
+
+
+def _plain(text: bytes) -> bytes:
+    """The text with fewer different words but the same ids: the tokenizer ignores
+    case and parts words from the full stop or comma after them."""
+    if b"<|" in text:  # special tokens are told by their case
+        return text
+    return _CLOSING.sub(rb" \1", text.lower())
+
+
 class WordTokenizer:
-    """Token ids of texts, for tokenizers that treat each word between ASCII white
-    space by itself. The ids of words seen are remembered."""
+    """Token ids of texts, for tokenizers that ignore case and treat letters and
+    punctuation, and words between ASCII white space, each by themselves. The ids
+    of words seen are remembered."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -70,7 +83,7 @@ class WordTokenizer:
         yield from self._encode(held)
 
     def _encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        split = [t.split() for t in texts]
+        split = [_plain(t).split() for t in texts]
         words = list(chain.from_iterable(split))
         if len(self._known) > REMEMBERED:
             self._forget()
