@@ -36,7 +36,8 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
     """doc_id, text_key, start, windows: runs of windows that also occur in a
     document with a smaller doc_id. ``docs`` comes from ``passages.keyed``."""
     runs = passages.repeated_runs(docs, word_values, length, min(ANCHOR_WORDS, length))
-    firsts = runs.groupBy("anchor", "content").agg(F.min("doc_id").alias("first"))
+    # Tables made by grouping are written before a join, which can then split frequent keys.
+    firsts = passages.written(runs.groupBy("anchor", "content").agg(F.min("doc_id").alias("first")), "repeats")
     placed = passages.written(runs.join(firsts, ["anchor", "content"]), "repeats")
     later = F.col("first") < F.coalesce("doc_id", F.lit(2**63 - 1))
     settled = placed.where(later)
@@ -50,7 +51,7 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
     listed = passages.with_spans(docs, open_runs).where("spans IS NOT NULL")
     windows = passages.written(listed.mapInPandas(lambda batches: passages.per_document(batches, hashes), "doc_id long, text_key long, start long, hash long"), "repeats")
     earliest = windows.groupBy("hash").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    single = windows.join(earliest, "hash").where(later).select("doc_id", "text_key", "start", F.lit(1).cast("long").alias("windows"))
+    single = windows.join(passages.written(earliest, "repeats"), "hash").where(later).select("doc_id", "text_key", "start", F.lit(1).cast("long").alias("windows"))
     return settled.select(single.columns).unionByName(single)
 
 
