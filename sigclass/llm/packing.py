@@ -12,6 +12,7 @@ import os
 import re
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import chain, repeat
 from zlib import crc32
 
@@ -25,7 +26,7 @@ from sigclass.llm.tables import written
 
 #: Id that ends every document.
 END = 0
-#: Words whose ids a task remembers, and ids of pieces that it holds before passing them on.
+#: Words whose ids a Python worker remembers, and ids of pieces that it holds before passing them on.
 REMEMBERED, HELD = 500_000, 1_000_000
 
 
@@ -98,6 +99,12 @@ class WordTokenizer:
         return np.split(found, ends[np.cumsum([len(x) for x in split], dtype=np.int64)][:-1]) if split else []
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a Python worker, which keeps the words it knows."""
+    return WordTokenizer(path)
+
+
 def tokenized_pieces(docs: DataFrame, tokenizer: str, size: int, with_ids: bool = True) -> DataFrame:
     """doc_id, piece, start, length, ids_crc32 and, if asked for, ids of every document.
 
@@ -108,7 +115,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, size: int, with_ids: bool
     columns = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordTokenizer(tokenizer)
+        encoder = _tokenizer(tokenizer)
         names = ["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids
         frame = lambda rows: pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
         for batch in batches:
