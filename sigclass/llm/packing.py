@@ -14,6 +14,7 @@ from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain, repeat
+from operator import itemgetter
 from zlib import crc32
 
 import numpy as np
@@ -30,7 +31,7 @@ END = 0
 REMEMBERED, HELD = 500_000, 1_000_000
 
 
-_CLOSING = re.compile(rb"(?<=[a-z0-9])([.,])(?=[ \n])")
+_CLOSING = re.compile(rb"([.,])(?<=[a-z0-9].)(?=[ \n])")
 
 
 def _plain(text: bytes) -> bytes:
@@ -60,7 +61,8 @@ class WordTokenizer:
         texts = [w.decode() for w in words]
         encoded = self._tokenizer.encode(" ".join(texts), add_special_tokens=False)
         starts = np.cumsum([0] + [len(t) + 1 for t in texts[:-1]])
-        owner = np.searchsorted(starts, np.array(encoded.offsets, np.int64).reshape(-1, 2)[:, 0], side="right") - 1
+        at = np.fromiter(map(itemgetter(0), encoded.offsets), np.int64, len(encoded))
+        owner = np.searchsorted(starts, at, side="right") - 1
         ends = self._used + np.cumsum(np.bincount(owner, minlength=len(words)))
         while ends[-1] > len(self._ids):
             self._ids = np.append(self._ids, np.zeros_like(self._ids))
