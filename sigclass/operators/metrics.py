@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sigclass.config import THRESHOLD
-from sigclass.operators.running import running
+from sigclass.operators.running import join_groups, running
 
 COUNT_COLUMNS = ("n", "tp", "fp", "tn", "fn")
 RATE_COLUMNS = ("accuracy", "sensitivity", "specificity", "precision", "f1")
@@ -159,7 +159,7 @@ def roc_curve(
         per_score = per_score.withColumn("_all", F.lit(0))
     ranked = running(per_score, keys, score, ["_pos", "_neg"], buckets=buckets)
     totals = per_score.groupBy(*keys).agg(F.sum("_pos").alias("_P"), F.sum("_neg").alias("_N"))
-    joined = ranked.join(totals, on=keys, how="inner").where((F.col("_P") > 0) & (F.col("_N") > 0))
+    joined = join_groups(ranked, totals, keys).where((F.col("_P") > 0) & (F.col("_N") > 0))
     tpr = (F.col("_P") - F.col("_pos_before")).cast("double") / F.col("_P").cast("double")
     fpr = (F.col("_N") - F.col("_neg_before")).cast("double") / F.col("_N").cast("double")
     return joined.select(*by, F.col(score).cast("double").alias("threshold"), tpr.alias("tpr"), fpr.alias("fpr"))
@@ -187,7 +187,7 @@ def evaluate(
         counts, auc, on = counts.withColumn("_all", F.lit(0)), auc.withColumn("_all", F.lit(0)), ["_all"]
     else:
         on = by
-    report = counts.join(auc, on=on, how="left")
+    report = join_groups(counts, auc, on, "left")
     return report.select(*by, *COUNT_COLUMNS, *RATE_COLUMNS, "roc_auc")
 
 

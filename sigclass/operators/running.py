@@ -11,6 +11,8 @@ largest task shrinks as ``buckets`` grows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,6 +42,14 @@ def range_buckets(df: DataFrame, order: str, buckets: int, rel_error: float | No
     return bucketed.withColumn(_BUCKET, F.col(out).cast("int")).drop(src, out)
 
 
+def join_groups(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join two tables of the same groups on ``keys``. A NULL key is a group like
+    any other, as in ``groupBy``."""
+    other = right.withColumnsRenamed({k: f"_right_{k}" for k in keys})
+    same = reduce(lambda a, b: a & b, (F.col(k).eqNullSafe(F.col(f"_right_{k}")) for k in keys))
+    return left.join(other, same, how).drop(*(f"_right_{k}" for k in keys))
+
+
 def running(
     df: DataFrame,
     keys: list[str],
@@ -74,7 +84,7 @@ def running(
     inside = Window.partitionBy(*keys, _BUCKET).orderBy(order).rowsBetween(Window.unboundedPreceding, upto)
     within = b.select("*", *[agg(v).over(inside).alias(f"_in_{v}") for v in values])
 
-    joined = within.join(offsets, on=[*keys, _BUCKET], how="inner")
+    joined = join_groups(within, offsets, [*keys, _BUCKET])
     out = []
     for v in values:
         off, inn = F.col(f"_off_{v}"), F.col(f"_in_{v}")

@@ -39,26 +39,28 @@ def fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _downsampled(spark: SparkSession, data_dir: str) -> DataFrame:
-    recs = _records(spark, data_dir)
+    """Every row downsampled. Copies of a record are identical, so callers remove
+    them afterwards, when the signals to shuffle are short."""
+    recs = tables.ecg_records(spark, data_dir)
     k = records.downsample_factor(F.col("sampling_hz"))
     return recs.select("record_id", k.alias("k"), F.when(k.isNotNull(), signals.downsample(F.col("signal"), k)).alias("signal"))
 
 
 def downsample_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record resampled to 125 Hz by keeping every k-th point: record_id, k, signal."""
-    return _downsampled(spark, data_dir)
+    return records.distinct_records(_downsampled(spark, data_dir))
 
 
 def crop_pad_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Downsampled signals cropped or zero-padded to 187 points: record_id, signal."""
     down = _downsampled(spark, data_dir)
-    return down.select("record_id", signals.crop_pad(F.col("signal"), WIDTH).alias("signal"))
+    return records.distinct_records(down.select("record_id", signals.crop_pad(F.col("signal"), WIDTH).alias("signal")))
 
 
 def prepare(records_df: DataFrame) -> DataFrame:
     """Prepared beats of raw records: record_id, subject_id, label, signal,
     status, reason (see :func:`sigclass.operators.records.prepare`)."""
-    return records.prepare(records.distinct_records(records.select_cohort(records_df)))
+    return records.distinct_records(records.prepare(records.select_cohort(records_df)))
 
 
 def prepare_beats_from_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +79,7 @@ def prepare_beats_from_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per record: n_points, n_null, n_nan, duration_s, ingest_delay_s."""
-    return records.quality(_records(spark, data_dir))
+    return records.distinct_records(records.quality(tables.ecg_records(spark, data_dir)))
 
 
 def lead_diagnosis_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -145,3 +145,10 @@ def test_running_totals_split_a_hot_key(spark):
     for k, o, v in sorted(rows, key=lambda t: t[1]):
         assert got[(k, o)] == totals.get(k, 0)
         totals[k] = totals.get(k, 0) + v
+
+
+def test_a_null_group_is_reported_like_any_other(spark):
+    rows = [(None, 0.9, 1), (None, 0.1, 0), ("a", 0.2, 1), ("a", 0.8, 0)]
+    scored = spark.createDataFrame(rows, "g string, score double, label long").withColumn("prediction", metrics.predict(F.col("score")))
+    assert {r.g: (r.n, r.roc_auc) for r in metrics.evaluate(scored, ["g"]).collect()} == {None: (2, 1.0), "a": (2, 0.0)}
+    assert {r.g for r in metrics.roc_curve(scored, ["g"]).collect()} == {None, "a"}

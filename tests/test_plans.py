@@ -39,3 +39,10 @@ def test_cohort_is_selected_before_the_shuffle(spark, sf001):
     exchange = physical.index("Exchange hashpartitioning(record_id")
     lead_filter = physical.index("regexp_replace(lead")
     assert lead_filter > exchange
+
+
+def test_recordings_are_shortened_before_the_shuffle(spark, sf001):
+    for job in (recordings.downsample_signal, recordings.crop_pad_signal, recordings.record_quality_report):
+        physical = explained(spark, job(spark, sf001)).split("== Physical Plan ==")[1]
+        # Plans print from the result down to the scan.
+        assert physical.index("filter(") > physical.index("Exchange hashpartitioning(record_id")
