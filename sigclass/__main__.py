@@ -1,7 +1,13 @@
-"""Run one job from the command line.
+"""Train, score and run jobs from the command line.
 
+    python -m sigclass train MODEL CSV... [--kind KIND]
+    python -m sigclass score MODEL LOG SINK --checkpoint PATH [--topic NAME]...
     python -m sigclass JOB DATA_DIR [--out PATH] [--master URL] [--rows N]
 
+``train`` fits a pipeline on class CSV files or folders and saves it at MODEL.
+``score`` scores the messages of a log folder with it and appends them to SINK;
+run again with the same checkpoint, it goes on where it stopped.
+
 JOB is a job name such as ``train_evaluate_logistic`` or
 ``stream_score_saved_model``; ``python -m sigclass --list`` prints them all.
 The result is written as Parquet to PATH, or its first rows are shown.
@@ -13,6 +19,7 @@ import argparse
 import inspect
 import sys
 
+from sigclass.operators import models
 from sigclass.plans import beats, evaluation, fixed, messaging, recordings, splitting, streams, training
 from sigclass.session import build_session
 
@@ -31,7 +38,37 @@ def jobs() -> dict:
     return found
 
 
+def train(argv: list[str]) -> int:
+    parser = argparse.ArgumentParser(prog="python -m sigclass train", description="Train and save a classifier.")
+    parser.add_argument("model", help="where to save the pipeline; an earlier one is replaced")
+    parser.add_argument("files", nargs="+", help="class CSV files or folders")
+    parser.add_argument("--kind", choices=models.MODEL_KINDS, default="logistic")
+    parser.add_argument("--master", help="Spark master URL (default: the cluster's)")
+    args = parser.parse_args(argv)
+    spark = build_session("sigclass-train", master=args.master)
+    training.train_from_files(spark, args.files, args.model, args.kind).show()
+    return 0
+
+
+def score(argv: list[str]) -> int:
+    parser = argparse.ArgumentParser(prog="python -m sigclass score", description="Score the messages of a log.")
+    parser.add_argument("model", help="a saved pipeline")
+    parser.add_argument("log", help="the message log's folder")
+    parser.add_argument("sink", help="folder that scored messages are appended to")
+    parser.add_argument("--checkpoint", required=True, help="folder that remembers which messages are done")
+    parser.add_argument("--topic", action="append", help="score only this topic; may be repeated")
+    parser.add_argument("--master", help="Spark master URL (default: the cluster's)")
+    args = parser.parse_args(argv)
+    spark = build_session("sigclass-score", master=args.master)
+    model = models.load(args.model)
+    streams.start_scoring(spark, args.log, model, args.sink, args.checkpoint, topics=args.topic).awaitTermination()
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
+    argv = sys.argv[1:] if argv is None else argv
+    if argv[:1] in (["train"], ["score"]):
+        return {"train": train, "score": score}[argv[0]](argv[1:])
     parser = argparse.ArgumentParser(prog="python -m sigclass", description="Run one beat-classification job.")
     parser.add_argument("job", nargs="?", help="job name")
     parser.add_argument("data_dir", nargs="?", help="folder holding the input tables")

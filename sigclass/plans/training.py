@@ -18,6 +18,7 @@ from sigclass import session
 from sigclass.config import WIDTH
 from sigclass.operators import metrics, models, samples, splits
 from sigclass.plans import common
+from sigclass.sources import csvfiles
 
 
 COEFFICIENT_TOLERANCE = 1e-12
@@ -51,6 +52,20 @@ def train_evaluate(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     return metrics.evaluate(scored, ["split"]).orderBy("split")
 
 
+def train_from_files(spark: SparkSession, files: list[str], path: str, kind: str = "logistic") -> DataFrame:
+    """Train a pipeline on headered class CSV files (187 amplitudes and a label a
+    line), save it at ``path`` and evaluate it: one row per split.
+
+    The files carry no beat ids, so beats are split by a hash of their signal:
+    copies of a beat are never on both sides. Invalid beats are left out."""
+    beats = samples.valid_beats(samples.to_arrays(csvfiles.read_samples(spark, files)))
+    beats = splits.with_keyed_split(beats.withColumn("sample_id", F.xxhash64("signal")))
+    model = models.fit(kind, beats.where(F.col("split") == "train"))
+    models.save(model, path, overwrite=True)
+    scored = models.score(model, beats.select("split", "label", "signal")).checkpoint()
+    return metrics.evaluate(scored, ["split"]).orderBy("split")
+
+
 def train_evaluate_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """L2 logistic regression (regParam 0.01, up to 1000 iterations)."""
     return train_evaluate(spark, data_dir, "logistic")

@@ -45,6 +45,14 @@ def _offset_filter(df: DataFrame, starting_offsets: dict[str, dict[int, int]] |
     return df.where(cond | ~listed)
 
 
+def _next_offset(spark: SparkSession, path: str) -> int:
+    """One more than the highest offset in the log at ``path``; 0 for a new log."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        return 0
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(path).agg(F.coalesce(F.max("offset") + 1, F.lit(0))).first()[0]
+
+
 def _stream_path(spark: SparkSession, path: str) -> str:
     """The file stream source watches folders. A log held in one Parquet file
     is watched through a glob that matches just that file."""
@@ -110,7 +118,9 @@ def publish(
     are appended as Parquet with the message-log columns: the partition is a
     hash of the key (of the value when the key is NULL), and offsets are
     unique and rise in the order of the rows within each write task, starting
-    at ``first_offset``; messages of one key keep their order.
+    at ``first_offset`` or after the highest offset already in the folder;
+    messages of one key keep their order. One application at a time may
+    publish to a folder.
     """
     key = F.col("key").cast("binary") if "key" in messages.columns else F.lit(None).cast("binary")
     value = F.col("value").cast("binary")
@@ -120,6 +130,7 @@ def publish(
         return
     if path is None:
         raise ValueError("either a folder path or Kafka servers are needed")
+    first = max(first_offset, _next_offset(messages.sparkSession, path))
     part = F.pmod(F.xxhash64(F.coalesce(key, value)), F.lit(partitions)).cast("int")
     out = messages.select(key.alias("key"), value.alias("value"), F.col("topic"), part.alias("partition"))
     out = out.select(
@@ -127,7 +138,7 @@ def publish(
         "value",
         "topic",
         "partition",
-        (F.monotonically_increasing_id() + F.lit(first_offset)).alias("offset"),
+        (F.monotonically_increasing_id() + F.lit(first)).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )

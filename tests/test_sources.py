@@ -8,7 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from sigclass.sources import csvfiles
+from sigclass.sources import csvfiles, topics
 from sigclass.sources.text import read_lines
 
 
@@ -54,3 +54,13 @@ def test_typed_fields_are_strict(spark):
     )
     rows = {r.line_no: (r.signal, r.label) for r in csvfiles.parse_typed(lines, width=3).collect()}
     assert rows == {2: ([None, None, float("inf")], 1), 3: ([None, None, 1.0], 1), 4: ([2.0, None, None], None)}
+
+
+def test_a_second_publish_continues_the_offsets(spark):
+    folder = os.path.join(tempfile.mkdtemp(prefix="sigclass-log-"), "log")
+    messages = spark.createDataFrame([("t", "k", "a"), ("t", "k", "b")], "topic string, key string, value string").coalesce(1)
+    topics.publish(messages, folder)
+    topics.publish(messages, folder)
+    log = topics.read_topics(spark, folder, stream=False).orderBy("offset").collect()
+    assert [bytes(r.value) for r in log] == [b"a", b"b", b"a", b"b"]
+    assert len({r.offset for r in log}) == 4
