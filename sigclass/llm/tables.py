@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sigclass import session
 
 
-def written(df: DataFrame, job: str) -> DataFrame:
+def written(df: DataFrame, job: str, compression: str | None = None) -> DataFrame:
     """``df`` written once to the cluster's shared folder and read back.
 
     Later steps then start from files that survive the loss of an executor,
@@ -18,7 +18,7 @@ def written(df: DataFrame, job: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = session.run_folder(spark, job)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -75,7 +75,9 @@ def write_archives(pages: DataFrame, folder: str, least: int = 0) -> None:
     """
     html = F.coalesce("html", F.lit("")).cast("binary")
     rows = written(
-        pages.select("page_id", "url", html.alias("payload"), F.sha1(html).alias("sha1"), F.monotonically_increasing_id().alias("row")), "warc"
+        pages.select("page_id", "url", html.alias("payload"), F.sha1(html).alias("sha1"), F.monotonically_increasing_id().alias("row")),
+        "warc",
+        compression="zstd",
     )
     place = F.struct(F.col("page_id").isNull().alias("unnamed"), "page_id", "row")
     firsts = rows.groupBy("sha1").agg(F.min(place).alias("first"))
@@ -100,7 +102,7 @@ def write_archives(pages: DataFrame, folder: str, least: int = 0) -> None:
             for page_id, url, payload, row, first, again in batch.itertuples(index=False):
                 name = _name(page_id, row)
                 record = record_bytes(name, url or name, payload, _name(first["page_id"], first["row"]) if again else None)
-                held.append(gzip.compress(record, 1, mtime=0))
+                held.append(gzip.compress(record, 6, mtime=0))
                 size += len(held[-1])
                 if size >= ARCHIVE_BYTES:
                     close()
