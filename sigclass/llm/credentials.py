@@ -10,6 +10,9 @@ All steps are DataFrame expressions and MLlib's DataFrame API.
 
 from __future__ import annotations
 
+from base64 import b32encode, b64encode
+from hashlib import sha256
+
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -35,6 +38,31 @@ select send server service session setting size source start state status stream
 template test text thread time title total type update upload user value version video view widget width window with world write""".split()
 
 
+def examples() -> list[tuple[str, int]]:
+    """Lines with one finding each, and whether it is a credential (1) or not (0).
+
+    They stand for the usual forms, so that a forest knows both kinds whatever a corpus
+    holds: keys and random passwords assigned to a name or alone in a known format, against
+    numbers, checksums, ids, addresses, paths and names. All values are made up from hashes.
+    """
+    lines = []
+    for i in range(12):
+        drawn = sha256(f"example {i}".encode())
+        code, mixed, number = drawn.hexdigest(), b64encode(drawn.digest()).decode().rstrip("="), str(int(drawn.hexdigest(), 16))
+        cloud = "AKIA" + b32encode(drawn.digest()).decode()[:15] + str(i % 10)
+        secrets = [
+            f'token = "{code[:40]}"', f"password={code[:18]}", f"export SECRET_KEY={mixed[:40]}", f'"api_key": "{code[:32]}",',
+            f"auth_token: {mixed[:24]}", f"and {cloud} then", f"aws_key = '{cloud}'", f"the key {cloud}",
+        ]
+        others = [
+            f"card {number[:16]} and", f"the {number[:16]} of", f"call {number[:12]} now", f"order {number[:14]}, sent", f"commit {code[:40]}",
+            f"sha256: {code}", f"id {code[:8]}-{code[8:12]}-4{code[13:16]}-a{code[17:20]}-{code[20:32]}", f"mail first-last-{number[:4]}@example.com",
+            f"see https://example.com/articles/{number[:4]}/report-part-{i}", f"in /usr/lib/python3/module-{i}/files", f"image_size_{number[:3]}x{number[3:6]} is",
+        ]
+        lines += [(line, 1) for line in secrets] + [(line, 0) for line in others]
+    return lines
+
+
 def features() -> dict[str, Column]:
     """What the forest sees of a candidate."""
     return {
@@ -90,17 +118,26 @@ def known_findings(found: DataFrame) -> DataFrame:
     return found.withColumn("label", F.when(secret, 1).when(other, 0)).where("label IS NOT NULL")
 
 
-def train(findings: DataFrame, rows: int = 20_000, seed: int = 11) -> RandomForestClassificationModel | None:
-    """A forest fitted to ``findings``: candidates with ``label`` 1 (credential) or 0.
+def train(findings: DataFrame, rows: int = 20_000, seed: int = 11) -> RandomForestClassificationModel:
+    """A forest fitted to ``findings``, candidates with ``label`` 1 (credential) or 0,
+    and to ``examples``.
 
-    At most ``rows`` of each label are used, chosen by a hash of the value. None
-    if a label is missing, as there is nothing to tell apart.
+    At most ``rows`` findings of each label are used, chosen by a hash of the value. The
+    examples of a label weigh as much as its findings, and both labels weigh the same.
     """
+    lines = findings.sparkSession.createDataFrame([(i, *line) for i, line in enumerate(examples())], "doc_id long, text string, label int")
+    known = candidates(lines).join(F.broadcast(lines.select("doc_id", "label")), "doc_id")
     labelled = [findings.where(F.col("label") == x).orderBy(F.xxhash64("value"), "value").limit(rows) for x in (0, 1)]
-    sample = written(_features(labelled[0].unionByName(labelled[1])).select("features", F.col("label").cast("double")), "credentials")
-    if sample.select("label").distinct().count() < 2:
-        return None
-    return RandomForestClassifier(numTrees=24, maxDepth=6, seed=seed).fit(sample)
+    parts = [_features(part).select("features", F.col("label").cast("double"), F.lit(own).alias("own")) for part, own in ((labelled[0], True), (labelled[1], True), (known, False))]
+    sample = written(parts[0].unionByName(parts[1]).unionByName(parts[2]), "credentials")
+    count = {(r.label, r.own): r["count"] for r in sample.groupBy("label", "own").count().collect()}
+    each = {x: max(1.0, count.get((x, True), 0) / count[x, False]) for x in (0.0, 1.0)}
+    total = {x: count.get((x, True), 0) + each[x] * count[x, False] for x in each}
+    weight = F.lit(0.0)
+    for x in each:
+        share = sum(count.values()) / 2 / total[x]
+        weight = F.when(F.col("label") == x, F.when(F.col("own"), share).otherwise(share * each[x])).otherwise(weight)
+    return RandomForestClassifier(numTrees=24, maxDepth=6, seed=seed, weightCol="weight").fit(sample.withColumn("weight", weight))
 
 
 def _features(found: DataFrame) -> DataFrame:
@@ -108,11 +145,8 @@ def _features(found: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=[f"_{name}" for name in features()], outputCol="features").transform(named)
 
 
-def judge(found: DataFrame, model: RandomForestClassificationModel | None) -> DataFrame:
-    """``found`` with ``score``, the forest's probability that it is a credential; 1
-    without a model, so that nothing is let through unjudged."""
-    if model is None:
-        return found.withColumn("score", F.lit(1.0))
+def judge(found: DataFrame, model: RandomForestClassificationModel) -> DataFrame:
+    """``found`` with ``score``, the forest's probability that it is a credential."""
     scored = model.transform(_features(found))
     return scored.select(*found.columns, F.get(vector_to_array("probability"), F.lit(1)).alias("score"))
 
