@@ -19,6 +19,19 @@ from pyspark.sql import DataFrame
 #: Phrases that name a licence wherever they stand.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
+_BSD = """
+    Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following
+    conditions are met: <<var;words=1>> Redistributions of source code must retain the above copyright notice, this list of
+    conditions and the following disclaimer. <<var;words=1>> Redistributions in binary form must reproduce the above copyright
+    notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the
+    distribution."""
+_FREE = "is free software you can redistribute it and/or modify it under the terms of the"
+_VERBATIM = "version <<var;words=5>> copyright <<var;words=26>> everyone is permitted to copy and distribute verbatim copies of this license document"
+_UNDER_CC = "licensed under <<beginOptional>>a <<endOptional>><<beginOptional>>the <<endOptional>>"
+_GNU = [("gpl", "general public license"), ("lgpl", "lesser general public license"), ("lgpl", "library general public license"), ("agpl", "affero general public license")]
+_CC = [("cc-by-sa", "sharealike"), ("cc-by-nd", "noderivatives"), ("cc-by-nc", "noncommercial")]
+_CC_TERMS = "terms and conditions of this creative commons"
+
 #: Licence notices and texts with their markup: label, template.
 TEMPLATES = [
     ("mit", "<<beginOptional>>this <<var;words=3>> is<<endOptional>> <<var;words=1>> under the mit license"),
@@ -40,9 +53,27 @@ TEMPLATES = [
     ("gpl", "licensed under the <<beginOptional>>gnu <<endOptional>>general public license<<beginOptional>>, version 3<<endOptional>>"),
     ("cc-by-nc", "licensed under <<beginOptional>>a <<endOptional>>cc by-nc<<beginOptional>>-sa<<endOptional>> <<var;words=2>>"),
     ("cc-by-nc", "licensed under a creative commons attribution-noncommercial <<var;words=2>> license"),
+    ("bsd-2-clause", f"{_BSD} this software is provided by"),
+    ("bsd-3-clause", f"{_BSD} <<var;words=1>> neither the name of <<var;words=16>> may be used to endorse or promote products derived from this software"),
+    ("bsd-3-clause", f"{_BSD} <<var;words=1>> the name of <<var;words=12>> may not be used to endorse or promote products derived from this software"),
+    ("apache", "apache license version 2.0 <<var;words=8>> terms and conditions for use, reproduction, and distribution"),
+    *((label, f"{_FREE} gnu {name}") for label, name in _GNU),
+    *((label, f"gnu {name} {_VERBATIM}") for label, name in _GNU),
+    ("mpl", "subject to the terms of the mozilla public license"),
+    ("mpl", "mozilla public license version 2.0 <<var;words=1>> definitions"),
+    *(("cc-by", f"{_UNDER_CC}{name} {version}") for name in ("cc by", "creative commons attribution") for version in ("4.0", "3.0", "2.5", "2.0")),
+    ("cc-by", f"{_CC_TERMS} attribution 4.0 international public license"),
+    *((f"cc-by-{short}", f"{_UNDER_CC}cc by-{short}") for short in ("sa", "nd")),
+    *((label, f"{start}attribution-{name}") for label, name in _CC for start in (f"{_UNDER_CC}creative commons ", f"{_CC_TERMS} ")),
+    ("cc0", "has waived all copyright and related or neighboring rights"),
+    ("cc0", "cc0 1.0 universal"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
     ("all-rights-reserved", "all rights reserved"),
 ]
 
+#: This sentence belongs to a licence that it stands in, or that begins at most so many words later.
+RESERVED, HEADER_WORDS = "all-rights-reserved", 20
+
 _MARKUP = re.compile(r"<<(beginOptional|endOptional|var;words=\d+)>>")
 #: Bytes that part words become spaces, and A-Z become a-z; words are 0-9, a-z and all beyond ASCII.
 _WORDS = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
@@ -86,6 +117,22 @@ def compile_template(label: str, template: str) -> Template:
     return Template(label, re.compile(f"{pattern}(?= )".encode()), longest)
 
 
+def accepted_labels(words: bytes, compiled: list[Template]) -> set[str]:
+    """The labels of the templates that accept part of ``words``; reserved rights count
+    only where the sentence is not the header of a licence or part of it."""
+    matching = [t for t in compiled if t.required in words and t.automaton.search(words)]
+    labels = {t.label for t in matching}
+    if RESERVED in labels and len(labels) > 1:
+        spans = [m.span() for t in matching if t.label != RESERVED for m in t.automaton.finditer(words)]
+        sentences = [m.span() for t in matching if t.label == RESERVED for m in t.automaton.finditer(words)]
+        belongs = lambda start, end: any(
+            a <= start < b or (end <= a and words.count(b" ", end, a) <= HEADER_WORDS) for a, b in spans
+        )
+        if all(belongs(*sentence) for sentence in sentences):
+            labels.remove(RESERVED)
+    return labels
+
+
 def find_licences(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
     """doc_id, n_words, places (words at which a phrase starts), phrase_labels,
     template_labels and score for each row of ``docs``.
@@ -103,7 +150,7 @@ def find_licences(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
             for text in batch.text:
                 words, count = joined_words(text)
                 found = [(words.count(b" ", 0, m.start()), label) for p, label in named for m in p.finditer(words)]
-                accepted = {t.label for t in compiled if t.required in words and t.automaton.search(words)}
+                accepted = accepted_labels(words, compiled)
                 labels = sorted({label for _, label in found})
                 rows.append((count, sorted(at for at, _ in found), labels, sorted(accepted), 1.0 if accepted else 0.5 if found else 0.0))
             frame = pd.DataFrame(rows, columns=["n_words", "places", "phrase_labels", "template_labels", "score"])

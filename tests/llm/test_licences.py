@@ -45,3 +45,26 @@ def test_places_and_odd_rows(spark):
         (None, 4): ([], [], ["all-rights-reserved"], 1.0),
     }
     assert licences.find_licences(docs.limit(0)).count() == 0
+
+
+def test_common_licences_and_reserved_rights():
+    compiled = [licences.compile_template(*t) for t in licences.TEMPLATES]
+    labels = lambda text: licences.accepted_labels(licences.joined_words(text)[0], compiled)
+    bsd = re.sub("<<var;words=1>>", "*", licences._BSD)
+    header, end = "Copyright (c) 2020, Jane Doe. All rights reserved.", 'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS "AS IS"'
+    third = "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software"
+    assert labels(f"{header}\n{bsd}\n{end}") == {"bsd-2-clause"}
+    assert labels(f"{header}\n{bsd}\n{third} without permission. {end}") == {"bsd-3-clause"}
+    assert labels(header) == {"all-rights-reserved"}
+    assert labels(f"{header} {'word ' * 30} {bsd} {end}") == {"all-rights-reserved", "bsd-2-clause"}
+    for text, label in {
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as": "gpl",
+        "It is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License": "lgpl",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": "cc-by",
+        "This work is licensed under the Creative Commons Attribution-ShareAlike 4.0 International License.": "cc-by-sa",
+        "Licensed under CC BY-SA 4.0": "cc-by-sa",
+        "has waived all copyright and related or neighboring rights to it": "cc0",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+    }.items():
+        assert labels(text) == {label}
