@@ -174,16 +174,23 @@ def known_findings(found: DataFrame) -> DataFrame:
     return found.withColumn("label", F.when(secret, 1).when(other, 0)).where("label IS NOT NULL")
 
 
+def sampled(findings: DataFrame, rows: int) -> DataFrame:
+    """At most ``rows`` different findings: copies of a document must not crowd out others."""
+    kind = ["value", "before", "after"]
+    return findings.groupBy(*kind).agg(F.min("path").alias("path"), F.min("label").alias("label")).orderBy(F.xxhash64(*kind), *kind).limit(rows)
+
+
 def train(findings: DataFrame, rows: int = 20_000, seed: int = 11) -> RandomForestClassificationModel:
     """A forest fitted to ``findings``, candidates with ``label`` 1 (credential) or 0,
     and to ``examples``.
 
-    At most ``rows`` findings of each label are used, chosen by a hash of the value. The
+    Of findings with equal value and surroundings, one counts. At most ``rows`` of each
+    label are used, chosen by a hash. The
     examples of a label weigh as much as its findings, and both labels weigh the same.
     """
     lines = findings.sparkSession.createDataFrame([(i, *line) for i, line in enumerate(examples())], "doc_id long, text string, label int")
     known = candidates(lines).join(F.broadcast(lines.select("doc_id", "label")), "doc_id")
-    labelled = [findings.where(F.col("label") == x).orderBy(F.xxhash64("value"), "value").limit(rows) for x in (0, 1)]
+    labelled = [sampled(findings.where(F.col("label") == x), rows) for x in (0, 1)]
     parts = [_features(part).select("features", F.col("label").cast("double"), F.lit(own).alias("own")) for part, own in ((labelled[0], True), (labelled[1], True), (known, False))]
     sample = written(parts[0].unionByName(parts[1]).unionByName(parts[2]), "credentials")
     count = {(r.label, r.own): r["count"] for r in sample.groupBy("label", "own").count().collect()}
