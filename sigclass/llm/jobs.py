@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sigclass import session
-from sigclass.llm import contamination, credentials, licences, neighbours, packing, quality, repeats, simhash, suffixes, warc
+from sigclass.llm import contamination, credentials, licences, neighbours, packing, quality, repeats, sequences, simhash, suffixes, warc
 from sigclass.sources.tables import read_table
 
 
@@ -94,3 +94,10 @@ def find_credentials(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 nearest neighbours of every hundredth vector among all others."""
     return neighbours.nearest(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, most=10)
+
+
+def cut_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document tokenized, the tokens of all cut into training sequences of 2048.
+    The tokenizer's file lies in the folder named by TOKENIZER_DIR."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return sequences.cut_sequences(read_table(spark, data_dir, "documents"), tokenizer, 2048)
