@@ -44,8 +44,9 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document tokenized and placed in training sequences of 2048 tokens. The
     tokenizer's file lies in the folder named by TOKENIZER_DIR."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = packing.tokenized_pieces(read_table(spark, data_dir, "documents"), tokenizer, 2048, with_ids=False)
-    return packing.pack(pieces, 2048)
+    pieces = packing.tokenized_pieces(read_table(spark, data_dir, "documents"), tokenizer, 2048)
+    packed = packing.pack(pieces, 2048)
+    return packed.select(*(c for c in packed.columns if c != "ids"), "ids")
 
 
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ which sequences. Pieces then take their slots by a join on length and rank.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from bisect import bisect_left, insort
@@ -19,6 +20,7 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -28,15 +30,17 @@ from sigclass.llm.tables import written
 #: Id that ends every document.
 END = 0
 #: Words whose ids a Python worker remembers, and ids of pieces that it holds before passing them on.
-REMEMBERED, HELD = 500_000, 1_000_000
+REMEMBERED, HELD = 400_000, 1_000_000
+#: New words encoded at a time.
+LEARNED = 4_096
 
 
-_CLOSING = re.compile(rb"([.,])(?<=[a-z0-9].)(?=[ \n])")
+_CLOSING = re.compile(rb"(?<=[a-z0-9])([.,!?]+)(?=[ \n]|\Z)")
 
 
 def _plain(text: bytes) -> bytes:
     """The text with fewer different words but the same ids: the tokenizer ignores
-    case and parts words from the full stop or comma after them."""
+    case and parts words from the marks after them."""
     if b"<|" in text:  # special tokens are told by their case
         return text
     return _CLOSING.sub(rb" \1", text.lower())
@@ -45,28 +49,56 @@ def _plain(text: bytes) -> bytes:
 class WordTokenizer:
     """Token ids of texts, for tokenizers that ignore case and treat letters and
     punctuation, and words between ASCII white space, each by themselves. The ids
-    of words seen are remembered."""
+    of words seen are remembered. New words of a-z only are merged by tiktoken, which
+    is several times faster; in its vocabulary a capital letter ends a word."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(path)
+        with open(path, encoding="utf-8") as file:
+            vocabulary = json.load(file)["model"]["vocab"]
+        ranks, self._ends_word = {}, np.zeros(max(vocabulary.values()) + 1, bool)
+        for token, i in vocabulary.items():
+            letters = token.removesuffix("</w>").encode()
+            if letters.isalpha() and letters.islower():
+                self._ends_word[i] = ended = token.endswith("</w>")
+                ranks[letters[:-1] + letters[-1:].upper() if ended else letters] = i
+        self._letters = tiktoken.Encoding("words", pat_str="[a-z]*[A-Z]", mergeable_ranks=ranks, special_tokens={})
         self._forget()
 
     def _forget(self) -> None:
         self._known: dict[bytes, int] = {}
         self._ids, self._ends, self._used = np.zeros(1 << 20, np.uint32), np.zeros(1 << 18, np.int64), 0
 
-    def _learn(self, words: list[bytes]) -> None:
-        # One text of all new words is encoded much faster than each by itself.
+    def _of_letters(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words of a-z, and how many each has."""
+        text = np.frombuffer(b" ".join(words) + b" ", np.uint8).copy()
+        space = text == ord(" ")
+        text[np.flatnonzero(space) - 1] -= 32
+        ids = self._letters.encode_to_numpy(text[~space].tobytes().decode())
+        return ids, np.diff(np.flatnonzero(self._ends_word[ids]), prepend=-1)
+
+    def _of_any(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        # One text of all words is encoded much faster than each by itself.
         texts = [w.decode() for w in words]
         encoded = self._tokenizer.encode(" ".join(texts), add_special_tokens=False)
         starts = np.cumsum([0] + [len(t) + 1 for t in texts[:-1]])
         at = np.fromiter(map(itemgetter(0), encoded.offsets), np.int64, len(encoded))
-        owner = np.searchsorted(starts, at, side="right") - 1
-        ends = self._used + np.cumsum(np.bincount(owner, minlength=len(words)))
+        return np.array(encoded.ids, np.uint32), np.bincount(np.searchsorted(starts, at, side="right") - 1, minlength=len(words))
+
+    def _learn(self, words: list[bytes]) -> None:
+        letters = [w for w in words if w.isalpha()]
+        others = [w for w in words if not w.isalpha()]
+        for kind, encode in ((letters, self._of_letters), (others, self._of_any)):
+            for start in range(0, len(kind), LEARNED):
+                some = kind[start : start + LEARNED]
+                self._remember(some, *encode(some))
+
+    def _remember(self, words: list[bytes], ids: np.ndarray, counts: np.ndarray) -> None:
+        ends = self._used + np.cumsum(counts)
         while ends[-1] > len(self._ids):
             self._ids = np.append(self._ids, np.zeros_like(self._ids))
-        self._ids[self._used : ends[-1]] = encoded.ids
+        self._ids[self._used : ends[-1]] = ids
         first = len(self._known) + 1
         while first + len(words) > len(self._ends):
             self._ends = np.append(self._ends, np.zeros_like(self._ends))
@@ -107,33 +139,32 @@ def _tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
-def tokenized_pieces(docs: DataFrame, tokenizer: str, size: int, with_ids: bool = True) -> DataFrame:
-    """doc_id, piece, start, length, ids_crc32 and, if asked for, ids of every document.
+def tokenized_pieces(docs: DataFrame, tokenizer: str, size: int) -> DataFrame:
+    """doc_id, piece, start, length, ids_crc32 and ids (little-endian 32-bit) of every document.
 
     A document is the ids of its text and one ``END``; only documents of more
     than ``size`` ids are cut, into pieces of ``size``. ``tokenizer`` names a file
     that all executors can open. NULL texts count as empty.
     """
-    columns = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = _tokenizer(tokenizer)
-        names = ["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids
+        names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
         frame = lambda rows: pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
         for batch in batches:
             rows, held = [], 0
             for doc_id, ids in zip(batch.doc_id.astype("Int64"), encoder.ids(t or "" for t in batch.text)):
-                ids = np.append(ids, np.uint32(END)).astype("<u4")
-                for piece, start in enumerate(range(0, len(ids), size)):
-                    part = ids[start : start + size]
-                    rows.append((doc_id, piece, start, len(part), crc32(part.tobytes())) + (part.astype(np.int32),) * with_ids)
+                data = np.append(ids, np.uint32(END)).astype("<u4").tobytes()
+                for piece, start in enumerate(range(0, len(ids) + 1, size)):
+                    part = data[4 * start : 4 * (start + size)]
+                    rows.append((doc_id, piece, start, len(part) // 4, crc32(part), part))
                 held += len(ids)
                 if held > HELD:
                     yield frame(rows)
                     rows, held = [], 0
             yield frame(rows)
 
-    return docs.select("doc_id", "text").mapInPandas(cut, columns)
+    return docs.select("doc_id", "text").mapInPandas(cut, "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary")
 
 
 def plan(histogram: dict[int, int], size: int) -> list[tuple[int, int, int, int, int]]:

@@ -13,6 +13,16 @@ from sigclass.llm import packing
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def test_ids_are_the_tokenizers(monkeypatch):
+    monkeypatch.setattr(packing, "LEARNED", 7)
+    rng = random.Random(9)
+    words = ["".join(rng.choices("abcdeinorst" * 3 + ".,'-é1", k=rng.randint(1, 12))) for _ in range(500)]
+    texts = [" ".join(rng.choices(words, k=40)).title() for _ in range(50)] + ["don't", "a" * 5000, "STRASSE ſ", "a!!? b.c. d!!"]
+    plain = Tokenizer.from_file(TOKENIZER)
+    for text, ids in zip(texts, packing.WordTokenizer(TOKENIZER).ids(texts)):
+        assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_plan_gives_every_rank_one_slot_without_overlap():
     rng = random.Random(2)
     for size, kinds in ((10, 10), (64, 30), (64, 1)):
@@ -45,8 +55,8 @@ def test_sequences_rebuild_the_documents(spark):
     expected = sorted(
         (str(r[0]), p, s, e[s : s + 32]) for r, e in zip(rows, ([*x.ids, packing.END] for x in encoded)) for p, s in enumerate(range(0, len(e), 32))
     )
-    assert sorted((str(r.doc_id), r.piece, r.start, r.ids) for r in found) == expected
-    assert all(r.length == len(r.ids) and r.ids_crc32 == crc32(np.array(r.ids, "<u4").tobytes()) for r in found)
+    assert sorted((str(r.doc_id), r.piece, r.start, np.frombuffer(r.ids, "<u4").tolist()) for r in found) == expected
+    assert all(4 * r.length == len(r.ids) and r.ids_crc32 == crc32(r.ids) for r in found)
     sequences = defaultdict(list)
     for r in found:
         sequences[r.sequence_id].append((r.offset, r.length))
