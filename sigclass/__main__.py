@@ -20,10 +20,10 @@ import inspect
 import sys
 
 from sigclass.operators import models
-from sigclass.plans import beats, evaluation, fixed, messaging, recordings, splitting, streams, training
+from sigclass.plans import beats, evaluation, fixed, messaging, monitoring, recordings, splitting, streams, training, tuning
 from sigclass.session import build_session
 
-MODULES = (beats, splitting, evaluation, fixed, training, messaging, recordings, streams)
+MODULES = (beats, splitting, evaluation, fixed, training, messaging, recordings, streams, monitoring, tuning)
 
 
 def jobs() -> dict:

@@ -26,6 +26,8 @@ from sigclass.functions.fences import computed_once
 
 VALID = "valid"
 REJECTED = "rejected"
+#: Stands behind every payload when it is parsed; no payload may hold it.
+END_MARK = "end-of-beat-payload"
 
 
 def payload_schema(width: int = WIDTH) -> T.StructType:
@@ -40,16 +42,19 @@ def payload_text(value: Column) -> Column:
 
 
 def _parsed_payload(text: Column, width: int) -> Column:
-    """The payload parsed once, as the elements of a JSON array around it: one
-    struct of texts if it is a single object, and anything else if it is not."""
+    """The payload parsed once, as the first element of a JSON array with an end mark
+    behind it. The parser stops at the first bracket that closes the array, so the mark
+    is only found if the payload is one value and nothing follows it."""
     strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(payload_schema(width)), strict)
+    marked = F.concat(F.lit("["), text, F.lit(f',{{"{LABEL}":"{END_MARK}"}}]'))
+    return F.from_json(marked, T.ArrayType(payload_schema(width)), strict)
 
 
-def _whole_object(parsed: Column) -> Column:
+def _whole_object(text: Column, parsed: Column) -> Column:
     """True when the text is one complete JSON object, with nothing but white
     space around it."""
-    return F.coalesce((F.size(parsed) == 1) & F.get(parsed, F.lit(0)).isNotNull(), F.lit(False))
+    ended = (F.size(parsed) == 2) & (F.get(parsed, F.lit(1)).getField(LABEL) == END_MARK) & ~F.contains(text, F.lit(END_MARK))
+    return F.coalesce(ended & F.get(parsed, F.lit(0)).isNotNull(), F.lit(False))
 
 
 def parse(messages: DataFrame, keep: list[str], width: int = WIDTH) -> DataFrame:
@@ -62,8 +67,8 @@ def parse(messages: DataFrame, keep: list[str], width: int = WIDTH) -> DataFrame
     parsed once and each field read once.
     """
     text = F.col("value").cast("string")
-    parsed = messages.select(*keep, _parsed_payload(text, width).alias("_a"))
-    parsed = parsed.select(*keep, F.get("_a", F.lit(0)).alias("_p"), _whole_object(F.col("_a")).alias("_whole"))
+    parsed = messages.select(*keep, text.alias("_text"), _parsed_payload(text, width).alias("_a"))
+    parsed = parsed.select(*keep, F.get("_a", F.lit(0)).alias("_p"), _whole_object(F.col("_text"), F.col("_a")).alias("_whole"))
     p = F.col("_p")
     texts = parsed.select(
         *keep,

@@ -18,6 +18,7 @@ from sigclass.operators.running import join_groups, running
 
 COUNT_COLUMNS = ("n", "tp", "fp", "tn", "fn")
 RATE_COLUMNS = ("accuracy", "sensitivity", "specificity", "precision", "f1")
+REPORT_SCHEMA = ", ".join([f"{c} long" for c in COUNT_COLUMNS] + [f"{c} double" for c in (*RATE_COLUMNS, "roc_auc")])
 
 
 def predict(score: Column, threshold: float = THRESHOLD) -> Column:
@@ -69,7 +70,7 @@ def with_rates(counts: DataFrame) -> DataFrame:
 
 
 def roc_auc(
-    scored: DataFrame, by: list[str] = (), score: str = "score", label: str = "label", buckets: int = 1024
+    scored: DataFrame, by: list[str] = (), score: str = "score", label: str = "label", buckets: int | None = None
 ) -> DataFrame:
     """Exact area under the ROC curve per group: columns ``by``, p, n_neg, roc_auc.
 
@@ -145,7 +146,7 @@ def roc_auc_binned(
 
 
 def roc_curve(
-    scored: DataFrame, by: list[str] = (), score: str = "score", label: str = "label", buckets: int = 1024
+    scored: DataFrame, by: list[str] = (), score: str = "score", label: str = "label", buckets: int | None = None
 ) -> DataFrame:
     """True and false positive rates at every distinct score: columns ``by``,
     threshold, tpr, fpr, where a row counts as positive when its score is at
@@ -171,7 +172,7 @@ def evaluate(
     score: str = "score",
     label: str = "label",
     prediction: str = "prediction",
-    auc_buckets: int = 1024,
+    auc_buckets: int | None = None,
 ) -> DataFrame:
     """The full report per group: ``by``, n, tp, fp, tn, fn, accuracy,
     sensitivity, specificity, precision, f1, roc_auc.

@@ -5,8 +5,8 @@ task, so a key that holds a third of the data (or a global order with no key
 at all) becomes one task's work. Instead the order column is cut into ranges
 at approximate quantiles; each range is summed on its own, a small table of
 per-range totals gives each range its offset, and the window runs only inside
-``(keys, range)``. Ranges hold about ``1 / buckets`` of the rows each, so the
-largest task shrinks as ``buckets`` grows.
+``(keys, range)``. There are as many ranges as the rows need, so the largest task
+stays the same size as tables grow.
 """
 
 from __future__ import annotations
@@ -18,14 +18,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _BUCKET = "_range"
+#: Rows of a range, about.
+ROWS_PER_RANGE = 250_000
 
 
-def range_buckets(df: DataFrame, order: str, buckets: int, rel_error: float | None = None) -> DataFrame:
+def range_buckets(df: DataFrame, order: str, buckets: int | None = None, rel_error: float | None = None) -> DataFrame:
     """Add the integer column ``_range``: which quantile range of ``order`` a row is in.
+    Without ``buckets``, ranges of about ``ROWS_PER_RANGE`` rows are made.
 
     The boundaries come from ``approxQuantile``: at most ``buckets - 1``
     numbers reach the driver, however large the data.
     """
+    if buckets is None:
+        buckets = -(-df.count() // ROWS_PER_RANGE)
     if buckets <= 1:
         return df.withColumn(_BUCKET, F.lit(0))
     err = rel_error if rel_error is not None else 1.0 / (10 * buckets)
@@ -57,7 +62,7 @@ def running(
     values: list[str],
     how: str = "sum",
     inclusive: bool = False,
-    buckets: int = 1024,
+    buckets: int | None = None,
     suffix: str = "_before",
 ) -> DataFrame:
     """For every row add ``<value><suffix>``: the sum (or maximum) of ``value``

@@ -38,7 +38,7 @@ def train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def fixed_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     """The fixed pipeline: scaler bounds from the valid training beats, and
     logistic weights pinned to +0.75 on positions 10..29, -0.75 on 35..49,
-    intercept -1. It is fitted once per application and input and saved;
+    intercept -1. It is fitted once for the training beats as they are and saved;
     later jobs load it."""
     path = model_path(spark, data_dir, "fixed")
     if not models.exists(spark, path):
@@ -61,10 +61,18 @@ def model_free_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def dataset_tag(data_dir: str) -> str:
-    """A short stable name for a data folder, to keep artifacts of different
-    inputs apart."""
-    return hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+def can_train(spark: SparkSession, data_dir: str) -> bool:
+    """Whether there are valid training beats; without them no model can score."""
+    return not train_rows(spark, data_dir).isEmpty()
+
+
+def dataset_tag(spark: SparkSession, data_dir: str) -> str:
+    """A short name for the beats of a data folder as they are now, to keep artifacts
+    of other or older inputs apart. Only the names, sizes and times of files are read."""
+    path = tables.table_path(data_dir, "beat_samples")
+    files = spark.read.format("binaryFile").load(path)
+    state = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return hashlib.sha1(f"{data_dir.rstrip('/')} {state[0]} {state[1]}".encode()).hexdigest()[:12]
 
 
 def model_path(spark: SparkSession, data_dir: str, kind: str) -> str:
@@ -73,5 +81,5 @@ def model_path(spark: SparkSession, data_dir: str, kind: str) -> str:
     find it too, or else in a folder of this application."""
     root = spark.conf.get("spark.sigclass.models", None)
     if root:
-        return "/".join([root.rstrip("/"), dataset_tag(data_dir), kind])
-    return session.app_folder(spark, "models", dataset_tag(data_dir), kind)
+        return "/".join([root.rstrip("/"), dataset_tag(spark, data_dir), kind])
+    return session.app_folder(spark, "models", dataset_tag(spark, data_dir), kind)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sigclass import session
 from sigclass.config import WIDTH
 from sigclass.functions import signals
-from sigclass.operators import records
+from sigclass.operators import heartbeats, records
 from sigclass.sources import tables
 from sigclass.plans import sqlparts
 from sigclass.streaming import sinks
@@ -77,6 +77,20 @@ def prepare_beats_from_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("record_id", "subject_id", "label", "signal", "status", "reason")
 
 
+def extract_beats_from_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Single heartbeats cut from the cohort's recordings: record_id, subject_id, label,
+    beat_no, r_index, signal. They are also written as a beat table in the training format;
+    recordings without beats go to a quarantine table with their reason."""
+    root = session.run_folder(spark, "extract_beats")
+    heartbeats.find_peaks(records.select_cohort(tables.ecg_records(spark, data_dir))).write.parquet(root + "/peaks")
+    found = spark.read.parquet(root + "/peaks")
+    found.where("reason IS NOT NULL").select("record_id", "subject_id", "label", "reason").write.parquet(root + "/quarantine")
+    beats = heartbeats.cut_beats(found)
+    beats.select("record_id", "subject_id", "beat_no", "r_index", *signals.unpack("signal", WIDTH), "label").write.parquet(root + "/beats")
+    stored = spark.read.parquet(root + "/beats")
+    return stored.select("record_id", "subject_id", "label", "beat_no", "r_index", signals.pack().alias("signal"))
+
+
 def record_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per record: n_points, n_null, n_nan, duration_s, ingest_delay_s."""
     return records.distinct_records(records.quality(tables.ecg_records(spark, data_dir)))

@@ -16,12 +16,17 @@ from pyspark.sql import functions as F
 
 from sigclass import session
 from sigclass.config import WIDTH
+from sigclass.operators import lines as csvlines
 from sigclass.operators import metrics, models, samples, splits
 from sigclass.plans import common
 from sigclass.sources import csvfiles
 
 
 COEFFICIENT_TOLERANCE = 1e-12
+SUBJECT_REPORT = (
+    "subject_id long, n long, n_pos long, tp long, fp long, tn long, fn long, "
+    "accuracy double, sensitivity double, specificity double, mean_score double"
+)
 
 
 def _prepared(spark: SparkSession, data_dir: str, job: str, split_key: str = "sample_id") -> DataFrame:
@@ -52,18 +57,32 @@ def train_evaluate(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     return metrics.evaluate(scored, ["split"]).orderBy("split")
 
 
-def train_from_files(spark: SparkSession, files: list[str], path: str, kind: str = "logistic") -> DataFrame:
+def train_from_files(
+    spark: SparkSession, files: str | list[str], path: str, kind: str = "logistic", quarantine: str | None = None
+) -> DataFrame:
     """Train a pipeline on headered class CSV files (187 amplitudes and a label a
-    line), save it at ``path`` and evaluate it: one row per split.
-
-    The files carry no beat ids, so beats are split by a hash of their signal:
-    copies of a beat are never on both sides. Invalid beats are left out."""
-    beats = samples.valid_beats(samples.to_arrays(csvfiles.read_samples(spark, files)))
-    beats = splits.with_keyed_split(beats.withColumn("sample_id", F.xxhash64("signal")))
-    model = models.fit(kind, beats.where(F.col("split") == "train"))
+    line), save it at ``path`` in place of any earlier one and evaluate it: one row
+    per split, with the model's path.
+
+    Lines that are no beats are left out and, if ``quarantine`` names a folder, written
+    there with their reason. Beats are split by a hash of their line, so copies of a
+    line are never on both sides. If the training lines lack a class, nothing is
+    trained or saved, and there are no rows."""
+    lines = csvfiles.numbered_lines(spark, files)
+    lines = splits.with_keyed_split(lines.withColumn("text", csvlines.strip_cr(F.col("line"))), "text")
+    root = session.run_folder(spark, "train_from_files")
+    csvlines.typed_fields(lines).write.parquet(root + "/beats")
+    beats = spark.read.parquet(root + "/beats")
+    if quarantine:
+        beats.where("status = 'rejected'").select("file_name", "line_no", "text", "reason").write.mode("overwrite").parquet(quarantine)
+    beats = beats.where("status = 'valid'").select("split", "label", "signal")
+    train = beats.where("split = 'train'")
+    if train.select("label").distinct().count() < 2:
+        return spark.createDataFrame([], f"split string, {metrics.REPORT_SCHEMA}, model_path string")
+    model = models.fit(kind, train)
     models.save(model, path, overwrite=True)
-    scored = models.score(model, beats.select("split", "label", "signal")).checkpoint()
-    return metrics.evaluate(scored, ["split"]).orderBy("split")
+    scored = models.score(model, beats).checkpoint()
+    return metrics.evaluate(scored, ["split"]).withColumn("model_path", F.lit(path))
 
 
 def train_evaluate_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,6 +171,19 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def subject_grouped_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Figures of the saved logistic pipeline on the valid test beats of each person:
+    subject_id, n, n_pos, tp, fp, tn, fn, accuracy, sensitivity, specificity, mean_score.
+    People on whom the classifier fails stand out here, not in the overall report."""
+    if not common.can_train(spark, data_dir):
+        return spark.createDataFrame([], SUBJECT_REPORT)
+    test = common.valid_split_beats(spark, data_dir).where("split = 'test'").select("subject_id", "label", "signal")
+    scored = models.score(saved_model(spark, data_dir, "logistic"), test)
+    counts = metrics.count_exprs(F.col("label"), F.col("prediction"))
+    report = metrics.with_rates(scored.groupBy("subject_id").agg(*counts, F.avg("score").alias("mean_score")))
+    return report.withColumn("n_pos", F.col("tp") + F.col("fn")).select(*(c.split()[0] for c in SUBJECT_REPORT.split(", ")))
+
+
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The impurity importance of each position in the forest that the
     training job saved for this input (trained first if there is none),

@@ -19,7 +19,7 @@ from sigclass.sources.text import read_lines
 CSV_OPTIONS = {"ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true", "mode": "PERMISSIVE"}
 
 
-def declared_schema(width: int = WIDTH, label_type: T.DataType = T.LongType()) -> T.StructType:
+def declared_schema(width: int = WIDTH, label_type: T.DataType = T.DoubleType()) -> T.StructType:
     """t1..t<width> as double, then the label."""
     fields = [T.StructField(n, T.DoubleType(), True) for n in amplitude_names(width)]
     return T.StructType(fields + [T.StructField(LABEL, label_type, True)])
@@ -27,8 +27,10 @@ def declared_schema(width: int = WIDTH, label_type: T.DataType = T.LongType()) -
 
 def read_samples(spark: SparkSession, paths: str | list[str], width: int = WIDTH) -> DataFrame:
     """Headered class CSV files as the training jobs read them: the declared
-    schema, fields bound by position, bad fields NULL."""
-    return spark.read.schema(declared_schema(width)).options(header="true", **CSV_OPTIONS).csv(paths)
+    schema, fields bound by position, bad fields NULL. Labels may be written as
+    decimals (``1.000000000000000000e+00``) and are kept when they are 0 or 1."""
+    rows = spark.read.schema(declared_schema(width)).options(header="true", **CSV_OPTIONS).csv(paths)
+    return rows.withColumn(LABEL, F.when(F.col(LABEL).isin(0.0, 1.0), F.col(LABEL).cast("bigint")))
 
 
 def parse_typed(lines: DataFrame, width: int = WIDTH) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("subjects", "beat_samples", "ecg_records", "replay_lines", "ecg_messages")
+TABLES = ("subjects", "beat_samples", "ecg_records", "replay_lines", "ecg_messages", "device_assignments")
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -39,3 +39,7 @@ def replay_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ecg_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ecg_messages")
+
+
+def device_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "device_assignments")

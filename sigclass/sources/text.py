@@ -4,7 +4,8 @@
 the lines arrive in file order, so each line gets its rank inside its split;
 a small table of line counts per split then gives every split its first line
 number. No step ever needs a whole file in one task, so one huge file is read
-as widely as many small ones.
+as widely as many small ones. How files are split depends on the cluster's size at
+that moment, so the files are scanned once and both steps read what was stored.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sigclass import session
+
 
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Lines of text files: file_path, line_no (1-based), line, plus any
@@ -30,6 +33,9 @@ def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_seq"),
     )
+    stored = session.run_folder(spark, "lines")
+    located.write.parquet(stored)
+    located = spark.read.schema(located.schema).parquet(stored)
     in_block = Window.partitionBy("file_path", "_block").orderBy("_seq")
     ranked = located.withColumn("_rank", F.row_number().over(in_block))
 

@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("subjects", "beat_samples", "ecg_records", "replay_lines", "ecg_messages")
+TABLES = ("subjects", "beat_samples", "ecg_records", "replay_lines", "ecg_messages", "device_assignments")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

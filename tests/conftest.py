@@ -24,6 +24,7 @@ def spark():
     session = (
         SparkSession.builder.master("local[8]")
         .appName("sigclass-tests")
+        .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")

@@ -34,6 +34,14 @@ AWKWARD = [
     ("5", "malformed", None),
     ('{"t1": "0.5", "t2', "malformed", None),
     (None, "malformed", None),
+    ('{"t1":"0.5","t2":"0.1"}] junk', "malformed", None),
+    ('{"t1":"0.5","t2":"0.1"},{"label":"end-of-beat-payload"}] junk', "malformed", None),
+    ('{"t1":"0.5","t2":"0.1"}],[{}', "malformed", None),
+    ('{"t1":"0.5","t2":"0.1"} {}', "malformed", None),
+    ('{"t1":"0.5","t2":"0.1"},', "malformed", None),
+    ("", "malformed", None),
+    ("null", "malformed", None),
+    (' {"t1":"0.5","t2":"0.1"}\n', "valid", None),
 ]
 
 
