@@ -15,8 +15,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbours of every node under the smallest of them, first the larger
     neighbours and then the smaller ones, until only stars are left; the number
     of rounds grows with the logarithm of the longest path. A node with very many links
-    only ever meets its minimum, which is combined before the shuffle, and the
-    joins on it can be split by adaptive execution.
+    only ever meets its minimum, which is combined before the shuffle and written, so
+    that adaptive execution can split the joins on it.
     """
     edges = written(
         links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
@@ -36,11 +36,11 @@ def _signature(edges: DataFrame) -> tuple:
 
 def _hang_larger(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    lowest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    lowest = written(both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")), "components")
     return both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
 
 
 def _hang_smaller(edges: DataFrame) -> DataFrame:
-    lowest = edges.groupBy("a").agg(F.min("b").alias("m"))
+    lowest = written(edges.groupBy("a").agg(F.min("b").alias("m")), "components")
     moved = edges.join(lowest, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
     return moved.unionByName(lowest.withColumnRenamed("m", "b")).distinct()

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sigclass.llm.passages import keyed
-from sigclass.llm.tables import broadcast_if_small, let, written
+from sigclass.llm.tables import broadcast_if_small, join_documents, let, written
 
 
 def _words(text: Column) -> Column:
@@ -87,6 +87,5 @@ def find_items(docs: DataFrame, items: DataFrame, size: int = 5, share: float =
 
 def without_items(docs: DataFrame, items: DataFrame, size: int = 5, share: float = 0.8) -> DataFrame:
     """The rows of ``docs``, with all their columns, that hold no item."""
-    found = find_items(docs, items, size, share).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
-    same = docs.doc_id.eqNullSafe(F.col("_id")) & (F.xxhash64(docs.text) == F.col("_key"))
-    return docs.join(broadcast_if_small(written(found, "contamination")), same, "left_anti")
+    found = find_items(docs, items, size, share).select("doc_id", "text_key").distinct()
+    return join_documents(docs, broadcast_if_small(written(found, "contamination")), "left_anti")

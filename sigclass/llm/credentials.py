@@ -20,7 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sigclass.llm.tables import broadcast_if_small, let, written
+from sigclass.llm.tables import broadcast_if_small, join_documents, let, unused, written
 
 #: A run of these characters with a digit in it is a candidate wherever it stands.
 VALUE = r"[A-Za-z0-9+/_\-]{12,}"
@@ -227,18 +227,15 @@ def without_credentials(docs: DataFrame, path: str | None = None, threshold: flo
     Short values and plain words are replaced only where they are assigned to a
     secret's name, as elsewhere they may mean something else."""
     found = find_credentials(docs, path).where(F.col("score") >= threshold)
-    values = written(
-        found.groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(F.sort_array(F.collect_set("value"), asc=False).alias("_values")),
-        "credentials",
-    )
-    same = docs.doc_id.eqNullSafe(F.col("_id")) & (F.xxhash64(docs.text) == F.col("_key"))
+    secrets = unused(docs, "secrets")
+    values = written(found.groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_set("value"), asc=False).alias(secrets)), "credentials")
     mask = F.lit(MASK)
-    hide = lambda part, i: F.when((i % 2 == 1) & F.array_contains("_values", part), mask).otherwise(part)
-    telling = F.filter("_values", lambda value: (F.length(value) >= 8) & value.rlike(r"[^\p{L}\s]"))
+    hide = lambda part, i: F.when((i % 2 == 1) & F.array_contains(secrets, part), mask).otherwise(part)
+    telling = F.filter(secrets, lambda value: (F.length(value) >= 8) & value.rlike(r"[^\p{L}\s]"))
     hidden = F.when(
-        F.col("_values").isNotNull(),
+        F.col(secrets).isNotNull(),
         F.aggregate(telling, F.array_join(F.transform(_cut(docs.text), hide), ""), lambda text, value: F.replace(text, value, mask)),
     )
-    return docs.join(broadcast_if_small(values), same, "left").select(
+    return join_documents(docs, broadcast_if_small(values), "left").select(
         *(F.coalesce(hidden, docs.text).alias("text") if c == "text" else docs[c] for c in docs.columns)
     )

@@ -13,6 +13,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
@@ -85,6 +86,11 @@ def joined_words(text: str | None) -> tuple[bytes, int]:
     return b" " + b" ".join(words) + b" ", len(words)
 
 
+def word_places(words: bytes, at: list[int] | np.ndarray) -> np.ndarray:
+    """How many spaces are before each of these places in ``joined_words``."""
+    return np.searchsorted(np.flatnonzero(np.frombuffer(words, np.uint8) == 32), at)
+
+
 @dataclass
 class Template:
     """An automaton over words, and wording that any text it accepts contains."""
@@ -123,12 +129,12 @@ def accepted_labels(words: bytes, compiled: list[Template]) -> set[str]:
     matching = [t for t in compiled if t.required in words and t.automaton.search(words)]
     labels = {t.label for t in matching}
     if RESERVED in labels and len(labels) > 1:
-        spans = [m.span() for t in matching if t.label != RESERVED for m in t.automaton.finditer(words)]
-        sentences = [m.span() for t in matching if t.label == RESERVED for m in t.automaton.finditer(words)]
-        belongs = lambda start, end: any(
-            a <= start < b or (end <= a and words.count(b" ", end, a) <= HEADER_WORDS) for a, b in spans
-        )
-        if all(belongs(*sentence) for sentence in sentences):
+        found = lambda own: np.array(sorted(m.span() for t in matching if (t.label == RESERVED) == own for m in t.automaton.finditer(words)))
+        (starts, ends), (first, last) = found(False).T, found(True).T
+        reach = np.append(np.maximum.accumulate(ends), 0)  # of all licences so far; none is before the first
+        inside = reach[np.searchsorted(starts, first, side="right") - 1] > first
+        after = np.append(word_places(words, starts), np.iinfo(np.int64).max)[np.searchsorted(starts, last)]
+        if (inside | (after - word_places(words, last) <= HEADER_WORDS)).all():
             labels.remove(RESERVED)
     return labels
 
@@ -149,10 +155,11 @@ def find_licences(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
             rows = []
             for text in batch.text:
                 words, count = joined_words(text)
-                found = [(words.count(b" ", 0, m.start()), label) for p, label in named for m in p.finditer(words)]
+                found = [(m.start(), label) for p, label in named for m in p.finditer(words)]
+                places = word_places(words, sorted(at for at, _ in found)) if found else []
                 accepted = accepted_labels(words, compiled)
                 labels = sorted({label for _, label in found})
-                rows.append((count, sorted(at for at, _ in found), labels, sorted(accepted), 1.0 if accepted else 0.5 if found else 0.0))
+                rows.append((count, places, labels, sorted(accepted), 1.0 if accepted else 0.5 if found else 0.0))
             frame = pd.DataFrame(rows, columns=["n_words", "places", "phrase_labels", "template_labels", "score"])
             frame.insert(0, "doc_id", batch.doc_id.astype("Int64").to_numpy())
             yield frame

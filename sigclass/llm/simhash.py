@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from sigclass.llm.components import connected_components
-from sigclass.llm.tables import broadcast_if_small, written
+from sigclass.llm.tables import broadcast_if_small, join_documents, written
 
 BITS = 64
 #: Fingerprints under one variant up to which they are compared in pairs.
@@ -98,8 +98,9 @@ def fingerprint_links(points: DataFrame, max_distance: int) -> DataFrame:
     each group connects them.
     """
     # A small table would otherwise be read by a few tasks, which then make 64 rows of each.
+    # Dealing by a hash of the bits keeps this step where the table is already dealt by the bits.
     parts = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    index = _variants(points.repartition(parts, "bits"), max_distance)
+    index = _variants(points.repartition(parts, F.xxhash64("bits")), max_distance)
     sizes = index.groupBy("blank", "rest").count().where("count > 1")
     shared = written(index.join(sizes, ["blank", "rest"]), "simhash")
     few = shared.where(F.col("count") <= PAIRED).select("blank", "rest", "bits")
@@ -149,10 +150,10 @@ def without_near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int
     """One row of ``docs``, with all its columns, of each component of near-duplicates:
     the one with the smallest doc_id. Rows without a doc_id stay only if all are."""
     found = _components(docs, shingle, max_distance)
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
     copies = found.groupBy("root", "doc_id", "text_key").agg(F.count("*").alias("rows"))
-    kept = written(copies.groupBy("root").agg(F.min_by(F.struct(place.alias("at"), "rows"), place).alias("kept")).select("kept.at.*", "kept.rows"), "simhash")
-    same = docs.doc_id.eqNullSafe(F.col("_id")) & (F.xxhash64(docs.text) == F.col("_key"))
-    single = docs.join(broadcast_if_small(kept.where("rows = 1")), same, "left_semi")
-    repeated = docs.join(broadcast_if_small(kept.where("rows > 1")), same, "left_semi")
+    kept = copies.groupBy("root").agg(F.min_by(F.struct("doc_id", "text_key", "rows"), place).alias("kept")).select("kept.*")
+    kept = written(kept, "simhash")
+    of = lambda condition: broadcast_if_small(kept.where(condition).select("doc_id", "text_key"))
+    single, repeated = (join_documents(docs, of(condition), "left_semi") for condition in ("rows = 1", "rows > 1"))
     return single.unionByName(repeated.dropDuplicates(["doc_id", "text"]))

@@ -32,6 +32,22 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.limit(SMALL + 1).count() <= SMALL else df
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with underscores behind it until no column of ``df`` is called so."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def join_documents(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """``docs`` joined with ``found``, which tells documents by doc_id and text_key, the
+    XXH64 of their text. ``docs`` may have columns of any name."""
+    doc_id, text_key = unused(docs, "found_id"), unused(docs, "found_key")
+    found = found.withColumnsRenamed({"doc_id": doc_id, "text_key": text_key})
+    return docs.join(found, docs.doc_id.eqNullSafe(found[doc_id]) & (F.xxhash64(docs.text) == found[text_key]), how)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is computed once, however often ``body`` uses it."""
     return F.get(F.transform(F.array(value), body), F.lit(0))

@@ -80,7 +80,8 @@ def write_archives(pages: DataFrame, folder: str, least: int = 0) -> None:
         compression="zstd",
     )
     place = F.struct(F.col("page_id").isNull().alias("unnamed"), "page_id", "row")
-    firsts = rows.groupBy("sha1").agg(F.min(place).alias("first"))
+    # Written first: a join right on top of the aggregation could not split a frequent payload.
+    firsts = written(rows.groupBy("sha1").agg(F.min(place).alias("first")), "warc")
     linked = rows.join(firsts, "sha1").select(
         "page_id", "url", "payload", "row", "first",
         ((F.col("first.row") != F.col("row")) & (F.length("payload") >= least)).alias("again"),

@@ -68,3 +68,16 @@ def test_common_licences_and_reserved_rights():
         "This is free and unencumbered software released into the public domain.": "unlicense",
     }.items():
         assert labels(text) == {label}
+
+
+def test_places_and_headers_in_a_long_text():
+    text = "Copyright. All rights reserved. " + "MIT License, x, " * 30_000
+    words, count = licences.joined_words(text)
+    starts = [m.start() for m in re.finditer(b" mit license(?= )", words)]
+    assert licences.word_places(words, starts).tolist() == list(range(4, count, 3))
+    compiled = [licences.compile_template(label, t) for label, t in ((licences.RESERVED, "all rights reserved"), ("x", "mit license"))]
+    assert licences.accepted_labels(words, compiled) == {"x"}
+    far = licences.joined_words("mit license " + "word " * 30 + "all rights reserved " + "word " * 21 + "mit license")[0]
+    assert licences.accepted_labels(far, compiled) == {"x", licences.RESERVED}
+    near = licences.joined_words("all rights reserved " + "word " * 20 + "mit license")[0]
+    assert licences.accepted_labels(near, compiled) == {"x"}

@@ -1,5 +1,7 @@
 """The corpus pipeline, stage by stage."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from sigclass.llm.tables import written
 
@@ -27,3 +29,15 @@ def test_odd_documents(spark, odd):
         for _, stage in corpus_pipeline.STAGES:
             table = stage(spark, table, odd)
         table.collect()
+
+
+def test_other_columns_may_have_any_name(spark, sf0001):
+    """Names of helper columns that stages use, and others usual in exports."""
+    names = ["_id", "found_id", "found_key", "secrets", "text_key", "bits", "root", "rows", "hash", "score", "value"]
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    docs = docs.select("*", *(F.lit(i).alias(name) for i, name in enumerate(names)))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = written(stage(spark, docs, sf0001), "any_name")
+        assert docs.columns[-len(names) :] == names
+        assert docs.select(*names).distinct().collect() == [tuple(range(len(names)))]
+    assert corpus_pipeline.STAGES[-1][1](spark, docs, sf0001).count() >= docs.count() > 0
