@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sigclass import session
-from sigclass.operators import drift, models, wearers
-from sigclass.plans import common, sqlparts, streams
+from sigclass.operators import drift, heartbeats, metrics, models, records, wearers
+from sigclass.plans import common, sqlparts, streams, training
 from sigclass.sources import tables
 from sigclass.streaming import scoring
 
@@ -16,6 +16,9 @@ ALERTS = "topic string, partition int, offset long, device string, event_time ti
 RISKS = (
     "subject_id long, site string, n_scored long, n_alerts long, n_devices long, mean_score double, last_time timestamp, last_score double"
 )
+SCREENED = (
+    "record_id long, subject_id long, recorded_at timestamp, n_beats int, score double, prediction double, status string, reason string"
+)
 DRIFT = "day date, n_scored long, mean_score double, baseline_mean double, distance double"
 
 
@@ -86,6 +89,25 @@ def live_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def screen_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One probability of MI per lead-II recording of the archive, whatever diagnosis is on
+    file: the mean over its heartbeats, each scored by the saved logistic pipeline.
+    Recordings that no beat can be cut from are rejected with their reason."""
+    if common.train_rows(spark, data_dir).select("label").distinct().count() < 2:
+        return spark.createDataFrame([], SCREENED)
+    keep = ("subject_id", "recorded_at")
+    lead = records.normalize_text(F.col("lead")) == records.LEAD
+    found = _stored(heartbeats.find_peaks(tables.ecg_records(spark, data_dir).where(lead), keep), "screen_recordings")
+    beats = models.score(training.saved_model(spark, data_dir, "logistic"), heartbeats.cut_beats(found, ()).select("record_id", "signal"))
+    scores = beats.groupBy(F.col("record_id").alias("_record")).agg(F.count("*").cast("int").alias("n_beats"), F.avg("score").alias("score"))
+    screened = found.join(scores, F.col("record_id") == F.col("_record"), "left").select(
+        "record_id", *keep, F.coalesce("n_beats", F.lit(0)).alias("n_beats"), "score",
+        F.when(F.col("score").isNotNull(), metrics.predict(F.col("score"))).alias("prediction"),
+        F.when(F.col("reason").isNull(), F.lit("scored")).otherwise(F.lit("rejected")).alias("status"), "reason",
+    )
+    return _stored(screened, "screen_recordings")
+
+
 # DuckDB statements of what the jobs above return, for their tests.
 _ATTRIBUTED = (
     'SELECT * FROM (SELECT m.*, a.subject_id, row_number() OVER (PARTITION BY m.topic, m."partition", m."offset" '

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+from pyspark.sql import functions as F
+
 from sigclass.operators import records
 from sigclass.plans import recordings
 from sigclass.sources import tables
@@ -50,3 +52,16 @@ def test_reasons(spark, tmp_path):
     table = spark.createDataFrame([(i, 1, 0, s, k) for i, s, k in rows], "record_id long, subject_id long, label long, signal array<double>, sampling_hz int")
     found = {r.record_id: r.reason for r in heartbeats.find_peaks(table).collect()}
     assert found == {1: "no_signal", 2: "bad_rate", 3: "not_finite", 4: "too_few_peaks", 5: "too_few_peaks", 6: "too_few_peaks", 7: None}
+
+
+def test_screening_covers_every_lead_ii_recording(spark, sf001):
+    from sigclass.plans import monitoring
+
+    archive = tables.ecg_records(spark, sf001).dropDuplicates(["record_id"]).where(records.normalize_text(F.col("lead")) == "ii").collect()
+    found = {r.record_id: r for r in monitoring.screen_recordings(spark, sf001).collect()}
+    assert set(found) == {r.record_id for r in archive}
+    beats = recordings.extract_beats_from_recordings(spark, sf001).groupBy("record_id").count().collect()
+    assert all(found[r.record_id].n_beats == r["count"] for r in beats)
+    for r in found.values():
+        assert (r.status == "scored") == (r.reason is None) == (r.n_beats > 0) == (r.score is not None)
+        assert r.prediction == (None if r.score is None else float(r.score > 0.5))
