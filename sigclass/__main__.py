@@ -19,11 +19,11 @@ import argparse
 import inspect
 import sys
 
-from sigclass.operators import models
-from sigclass.plans import beats, evaluation, fixed, messaging, monitoring, recordings, splitting, streams, training, tuning
+from sigclass.operators import models, serving
+from sigclass.plans import beats, evaluation, fixed, messaging, monitoring, recordings, retraining, splitting, streams, training, tuning
 from sigclass.session import build_session
 
-MODULES = (beats, splitting, evaluation, fixed, training, messaging, recordings, streams, monitoring, tuning)
+MODULES = (beats, splitting, evaluation, fixed, training, messaging, recordings, streams, monitoring, tuning, retraining)
 
 
 def jobs() -> dict:
@@ -52,7 +52,7 @@ def train(argv: list[str]) -> int:
 
 def score(argv: list[str]) -> int:
     parser = argparse.ArgumentParser(prog="python -m sigclass score", description="Score the messages of a log.")
-    parser.add_argument("model", help="a saved pipeline")
+    parser.add_argument("model", help="a saved pipeline, or a folder that holds the one in service")
     parser.add_argument("log", help="the message log's folder")
     parser.add_argument("sink", help="folder that scored messages are appended to")
     parser.add_argument("--checkpoint", required=True, help="folder that remembers which messages are done")
@@ -60,7 +60,7 @@ def score(argv: list[str]) -> int:
     parser.add_argument("--master", help="Spark master URL (default: the cluster's)")
     args = parser.parse_args(argv)
     spark = build_session("sigclass-score", master=args.master)
-    model = models.load(args.model)
+    model = models.load(serving.current(spark, args.model) or args.model)
     streams.start_scoring(spark, args.log, model, args.sink, args.checkpoint, topics=args.topic).awaitTermination()
     return 0
 

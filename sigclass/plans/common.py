@@ -3,7 +3,9 @@ validity and split, the fixed checkable model and the model-free score."""
 
 from __future__ import annotations
 
+import functools
 import hashlib
+from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -66,6 +68,19 @@ def can_train(spark: SparkSession, data_dir: str) -> bool:
     return not train_rows(spark, data_dir).isEmpty()
 
 
+def needs_training_beats(schema: str) -> Callable[[Callable], Callable]:
+    """Marks a job that scores with a trained model: without valid training beats it
+    returns no rows, with the columns of ``schema``."""
+    def mark(job: Callable[[SparkSession, str], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+        @functools.wraps(job)
+        def run(spark: SparkSession, data_dir: str) -> DataFrame:
+            return job(spark, data_dir) if can_train(spark, data_dir) else spark.createDataFrame([], schema)
+
+        return run
+
+    return mark
+
+
 def dataset_tag(spark: SparkSession, data_dir: str) -> str:
     """A short name for the beats of a data folder as they are now, to keep artifacts
     of other or older inputs apart. Only the names, sizes and times of files are read."""

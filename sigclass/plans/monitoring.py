@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sigclass import session
-from sigclass.operators import drift, heartbeats, metrics, models, records, wearers
+from sigclass.operators import calibration, drift, heartbeats, metrics, models, records, wearers
 from sigclass.plans import common, sqlparts, streams, training
 from sigclass.sources import tables
-from sigclass.streaming import scoring
+from sigclass.streaming import aggregates, scoring
 
 ALERTS = "topic string, partition int, offset long, device string, event_time timestamp, score double, subject_id long, site string"
 RISKS = (
@@ -19,6 +19,9 @@ RISKS = (
 SCREENED = (
     "record_id long, subject_id long, recorded_at timestamp, n_beats int, score double, prediction double, status string, reason string"
 )
+EPISODES = (
+    "subject_id long, started_at timestamp, ended_at timestamp, site string, n_alerts long, n_devices long, max_score double"
+)
 DRIFT = "day date, n_scored long, mean_score double, baseline_mean double, distance double"
 
 
@@ -36,18 +39,46 @@ def _sites(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.subjects(spark, data_dir).groupBy(F.col("subject_id").alias("_subject")).agg(F.min("site").alias("site"))
 
 
+def _attributed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stream of alerts with the person who wore the device at that moment."""
+    scored = scoring.score_messages(streams.message_stream(spark, data_dir), common.fixed_model(spark, data_dir))
+    return wearers.with_subject(scoring.alerts(scored), _periods(spark, data_dir), "event_time")
+
+
+@common.needs_training_beats(ALERTS)
 def stream_alerts_by_subject(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every streamed alert with the person who wore the device at that moment, and
     their site. Alerts nobody can be found for stay, with neither."""
-    if not common.can_train(spark, data_dir):
-        return spark.createDataFrame([], ALERTS)
-    scored = scoring.score_messages(streams.message_stream(spark, data_dir), common.fixed_model(spark, data_dir))
-    alerts = wearers.with_subject(scoring.alerts(scored), _periods(spark, data_dir), "event_time")
     sites = _stored(_sites(spark, data_dir), "sites")
-    named = alerts.join(sites, F.col("subject_id") == F.col("_subject"), "left").drop("_subject")
+    named = _attributed_alerts(spark, data_dir).join(sites, F.col("subject_id") == F.col("_subject"), "left").drop("_subject")
     return streams.run_append(spark, named, "stream_alerts_by_subject")
 
 
+@common.needs_training_beats(EPISODES)
+def stream_alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person's streamed alerts grouped into episodes without a gap of over an hour,
+    across devices: one warning per event instead of one per heartbeat. The stream keeps
+    alerts per person, device and hour up to date; a late one can thus still join two episodes."""
+    alerts = _attributed_alerts(spark, data_dir).where("subject_id IS NOT NULL")
+    spells = streams.run_changelog(spark, aggregates.alert_spells(alerts), "stream_alert_episodes", ["subject_id", "device", "span"])
+    named = aggregates.episodes(spells).join(_sites(spark, data_dir), F.col("subject_id") == F.col("_subject"), "left")
+    return named.select("subject_id", "started_at", "ended_at", "site", "n_alerts", "n_devices", "max_score")
+
+
+@common.needs_training_beats(calibration.LEVELS)
+def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of MI actually seen at each score of the fixed pipeline, on the valid test
+    beats, as levels that rise with the score. The calibration is saved as model 'calibration';
+    ``calibration.with_likelihood`` applies it to new scores."""
+    test = common.valid_split_beats(spark, data_dir).where("split = 'test'").select("label", "signal")
+    scored = models.score(common.fixed_model(spark, data_dir), test).select("score", "label").checkpoint()
+    if scored.isEmpty():
+        return spark.createDataFrame([], calibration.LEVELS)
+    fitted = calibration.fit(scored)
+    fitted.write().overwrite().save(common.model_path(spark, data_dir, "calibration"))
+    return calibration.levels(scored, fitted)
+
+
 def subject_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per person under monitoring, whichever devices they wore: site, scored messages,
     alerts, devices, mean score, and time and score of their latest message."""
@@ -126,6 +157,26 @@ SUBJECT_RISK_SUMMARY_SQL = (
     'arg_max(score, (timestamp, "offset", "partition", topic)) AS last_score '
     f"FROM ({_ATTRIBUTED}) LEFT JOIN subjects USING (subject_id) WHERE subject_id IS NOT NULL GROUP BY subject_id"
 )
+STREAM_ALERT_EPISODES_SQL = (
+    "SELECT subject_id, min(event_time) AS started_at, max(event_time) AS ended_at, any_value(site) AS site, count(*) AS n_alerts, "
+    "count(DISTINCT device) AS n_devices, max(score) AS max_score FROM (SELECT *, sum(begins) OVER "
+    "(PARTITION BY subject_id ORDER BY event_time, begins DESC ROWS UNBOUNDED PRECEDING) AS episode FROM (SELECT *, coalesce("
+    "event_time - lag(event_time) OVER (PARTITION BY subject_id ORDER BY event_time) > INTERVAL 60 MINUTE, true)::INT AS begins "
+    f"FROM ({STREAM_ALERTS_BY_SUBJECT_SQL}) WHERE subject_id IS NOT NULL)) GROUP BY subject_id, episode"
+)
+# The likelihood at a score is the greatest, over all scores up to it, of the least share of
+# class 1 in any stretch from there to this score or further.
+CALIBRATE_SCORES_SQL = (
+    "WITH scores AS (SELECT score, count(*) AS n, sum(label) AS pos "
+    f"FROM ({sqlparts.FIXED_SCORED}) WHERE split = 'test' GROUP BY score), "
+    "sums AS (SELECT *, row_number() OVER o AS i, sum(n) OVER o AS all_n, sum(pos) OVER o AS all_pos FROM scores WINDOW o AS (ORDER BY score)), "
+    "stretches AS (SELECT a.i AS a, b.i AS b, (b.all_pos - a.all_pos + a.pos) / (b.all_n - a.all_n + a.n) AS share "
+    "FROM sums a JOIN sums b ON a.i <= b.i), "
+    "least AS (SELECT b AS i, min(share) OVER (PARTITION BY a ORDER BY b DESC) AS share FROM stretches), "
+    "fitted AS (SELECT i, max(share) AS likelihood FROM least GROUP BY i) "
+    "SELECT (row_number() OVER (ORDER BY likelihood))::INT AS level, min(score) AS score_from, max(score) AS score_to, "
+    "sum(n)::BIGINT AS n, sum(pos)::BIGINT AS n_pos, likelihood FROM sums JOIN fitted USING (i) GROUP BY likelihood"
+)
 LIVE_DRIFT_REPORT_SQL = (
     f"WITH live AS (SELECT timestamp::DATE AS day, score FROM ({sqlparts.SCORED_MESSAGES}) WHERE status = 'scored'), "
     f"base AS (SELECT score FROM ({sqlparts.FIXED_SCORED}) WHERE split = 'train'), "

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sigclass import session
 from sigclass.config import WIDTH
 from sigclass.operators import lines as csvlines
-from sigclass.operators import metrics, models, samples, splits
+from sigclass.operators import confidence, metrics, models, samples, splits
 from sigclass.plans import common
 from sigclass.sources import csvfiles
 
@@ -184,6 +184,17 @@ def subject_grouped_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.withColumn("n_pos", F.col("tp") + F.col("fn")).select(*(c.split()[0] for c in SUBJECT_REPORT.split(", ")))
 
 
+def evaluation_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each test figure of the logistic pipeline with its standard error over people: metric,
+    value, n_subjects, std_error, low, high. The pipeline is fitted on some people and scores the others."""
+    beats = splits.with_keyed_split(samples.valid_beats(common.labelled_beats(spark, data_dir)), "subject_id")
+    train, test = splits.split_frames(beats)
+    if train.select("label").distinct().count() < 2 or test.isEmpty():
+        return spark.createDataFrame([], confidence.CONFIDENCE)
+    scored = models.score(models.fit("logistic", train), test.select("subject_id", "label", "signal")).checkpoint()
+    return confidence.with_confidence(scored)
+
+
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The impurity importance of each position in the forest that the
     training job saved for this input (trained first if there is none),

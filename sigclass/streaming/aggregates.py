@@ -13,7 +13,7 @@ long-running feeds by dropping messages later than the given interval.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sigclass.streaming.scoring import SCORED, is_alert
@@ -122,3 +122,28 @@ def flatten_latest(table: DataFrame) -> DataFrame:
         *[F.col(f"latest.{c}").alias(c) for c in ("last_time", "topic", "partition", "offset", "score", "prediction")],
         "n_scored",
     )
+
+
+def alert_spells(alerts: DataFrame, minutes: int = 60) -> DataFrame:
+    """Alerts per person, device and span of ``minutes`` (aligned to the epoch): first and
+    last event_time, n_alerts and max_score. ``alerts`` has subject_id, device, event_time, score.
+
+    Alerts in one span are less than ``minutes`` apart, so ``episodes`` needs no more than this."""
+    span = F.floor(F.unix_seconds("event_time") / (60 * minutes))
+    return alerts.groupBy("subject_id", "device", span.alias("span")).agg(
+        F.min("event_time").alias("started_at"), F.max("event_time").alias("ended_at"),
+        F.count(F.lit(1)).alias("n_alerts"), F.max("score").alias("max_score"),
+    )
+
+
+def episodes(spells: DataFrame, minutes: int = 60) -> DataFrame:
+    """subject_id, started_at, ended_at, n_alerts, n_devices, max_score: each person's alerts
+    grouped so that neighbours are at most ``minutes`` apart. ``spells`` come from ``alert_spells``
+    with the same ``minutes``."""
+    order = Window.partitionBy("subject_id").orderBy("started_at", "device")
+    quiet_since = F.max("ended_at").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.unix_micros("started_at") - F.unix_micros(quiet_since) > minutes * 60_000_000
+    numbered = spells.withColumn("begins", F.coalesce(begins, F.lit(True)).cast("int")).withColumn("episode", F.sum("begins").over(order))
+    span = (F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("n_alerts").alias("n_alerts"))
+    per_device = numbered.groupBy("subject_id", "episode", "device").agg(*span, F.max("max_score").alias("max_score"))
+    return per_device.groupBy("subject_id", "episode").agg(*span, F.count("*").alias("n_devices"), F.max("max_score").alias("max_score")).drop("episode")

@@ -9,13 +9,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from sigclass.operators import drift, running, wearers
-from sigclass.plans import monitoring
+from sigclass.plans import monitoring, streams
+from sigclass.streaming import aggregates
 from tests.compare import assert_same_rows
 
 CASES = [
     (monitoring.stream_alerts_by_subject, monitoring.STREAM_ALERTS_BY_SUBJECT_SQL),
     (monitoring.subject_risk_summary, monitoring.SUBJECT_RISK_SUMMARY_SQL),
     (monitoring.live_drift_report, monitoring.LIVE_DRIFT_REPORT_SQL),
+    (monitoring.stream_alert_episodes, monitoring.STREAM_ALERT_EPISODES_SQL),
+    (monitoring.calibrate_scores, monitoring.CALIBRATE_SCORES_SQL),
 ]
 
 
@@ -59,3 +62,37 @@ def test_distance_equals_brute_force_with_ties(spark, monkeypatch, rows_per_rang
     found = {r.day: r for r in drift.score_distance(scored, reference, "day").collect()}
     assert {d: r.n for d, r in found.items()} == {d: len(all_) for d, all_ in days.items()}
     assert all(abs(found[d].distance - x) < 1e-12 for d, x in expected.items())
+
+
+def test_episodes_across_devices_and_exact_gaps(spark):
+    rng = random.Random(9)
+    start = dt.datetime(2026, 3, 2)
+    rows = [(rng.choice([1, 2, 3]), rng.choice("ab"), start + dt.timedelta(minutes=10 * rng.randrange(600)), rng.random()) for _ in range(150)]
+    rows += [(4, "a", start, 0.6), (4, "b", start + dt.timedelta(hours=1), 0.7), (4, "a", start + dt.timedelta(hours=2, microseconds=1), 0.8)]
+    expected = []
+    for person in (1, 2, 3, 4):
+        last = None
+        for _, device, at, score in sorted((r for r in rows if r[0] == person), key=lambda r: r[2]):
+            if last is None or at - last > dt.timedelta(hours=1):
+                expected.append([person, at, at, 0, set(), 0.0])
+            episode, last = expected[-1], at
+            episode[2:] = [at, episode[3] + 1, episode[4] | {device}, max(episode[5], score)]
+    table = spark.createDataFrame(rows, "subject_id long, device string, event_time timestamp, score double")
+    found = aggregates.episodes(aggregates.alert_spells(table)).collect()
+    got = [(r.subject_id, r.started_at, r.ended_at, r.n_alerts, r.n_devices, r.max_score) for r in found]
+    assert sorted(got) == [(*e[:4], len(e[4]), e[5]) for e in expected]
+
+
+SCORING_JOBS = [
+    streams.stream_score_fixed_model, streams.stream_score_saved_model, streams.stream_alerts, streams.stream_running_confusion,
+    streams.stream_alert_counts_windowed, streams.stream_latest_score_per_device, streams.replay_score_end_to_end,
+    monitoring.stream_alerts_by_subject, monitoring.stream_alert_episodes, monitoring.calibrate_scores,
+]
+
+
+def test_no_rows_without_training_beats(spark, odd, sf0001):
+    for job in SCORING_JOBS:
+        nothing = job(spark, odd)
+        assert nothing.count() == 0
+        if job in SCORING_JOBS[2:6]:
+            assert nothing.dtypes == job(spark, sf0001).dtypes, job.__name__
