@@ -4,13 +4,15 @@ Text whose anchors (see ``passages``) occur once needs no comparison, and runs
 of windows found again as a whole are settled by counting. The remaining runs,
 one of each kind, are dealt by anchor into shards of bounded size. Each shard
 sorts the suffixes of its text, and neighbours with a long enough common prefix
-are repeats. Anchors with more surroundings than a shard holds are spread over
-several; their windows are then matched across those shards.
+are repeats. Where an anchor has more surroundings than a shard holds, its runs are
+dealt by longer and longer stretches around it. Copies of a string thus always meet in
+one shard.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -18,14 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sigclass.llm import passages
-from sigclass.llm.windows import RollingHash, byte_values
+from sigclass.llm.tables import broadcast_if_small
+from sigclass.llm.windows import HIGH, RollingHash, byte_values, mix
 
 #: Bytes of an anchor.
 ANCHOR_BYTES = 64
 #: Text of one suffix array at most: two ranks and a position then fit into 64 bits.
 SHARD_BITS = 20
-#: Runs of one anchor in a shard, about.
-SPREAD = 1200
+#: Text of one anchor in a shard at most, in bytes.
+GROUP_BYTES = 1 << SHARD_BITS - 1
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
@@ -104,27 +107,23 @@ def repeated_starts(pieces: list[bytes], windows: np.ndarray, length: int) -> tu
 
 
 def _shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Sorted rows in frames of whole (anchor, part) groups. A group takes less than
-    half of a suffix array, so one that starts in the first half always fits."""
-    held, size, last = [], 0, (None, None, None)
+    """Rows sorted by anchor in frames of whole anchors. An anchor takes at most half of a
+    suffix array, so one that starts in the first half always fits."""
+    held, size, last = [], 0, None
     for batch in batches:
-        for key, group in batch.drop_duplicates(["anchor", "part", "content"]).groupby(["anchor", "part"]):
-            if key == last[:2] and group.content.iloc[0] == last[2]:
-                group = group.iloc[1:]
-            if key != last[:2] and size > 1 << SHARD_BITS - 1:
+        for anchor, group in batch.groupby("anchor"):
+            if anchor != last and size > (1 << SHARD_BITS) - GROUP_BYTES:
                 yield pd.concat(held, ignore_index=True)
                 held, size = [], 0
-            if len(group):
-                held.append(group)
-                size += int(group.piece.str.len().sum())
-                last = (*key, group.content.iloc[-1])
+            held.append(group)
+            size += int(group.piece.str.len().sum())
+            last = anchor
     if held:
         yield pd.concat(held, ignore_index=True)
 
 
 def _compare(shard: pd.DataFrame, length: int) -> pd.DataFrame:
-    """The shard's repeated windows as stretches, and, for anchors spread over
-    several shards, one window of each kind with its hash."""
+    """The shard's repeated windows as stretches."""
     starts, classes, counts = repeated_starts(list(shard.piece), shard.windows.to_numpy(), length)
     sizes = shard.piece.str.len().to_numpy()
     piece = np.repeat(np.arange(len(shard)), sizes)
@@ -135,40 +134,79 @@ def _compare(shard: pd.DataFrame, length: int) -> pd.DataFrame:
     from_, to = change[:-1], change[1:]
     inside = repeated[from_] if len(from_) else np.zeros(0, bool)
     from_, to = from_[inside], to[inside]
-    spread = np.flatnonzero(starts & (shard.parts.to_numpy() > 1)[piece])
-    spread = spread[np.unique(classes[spread], return_index=True)[1]]
-    hashes = RollingHash(byte_values(b"".join(shard.piece))).stretches(spread, spread + length).view(np.int64)
-    at = np.concatenate([from_, spread]).astype(np.int64)
     return pd.DataFrame({
-        "doc_id": shard.doc_id.astype("Int64").to_numpy()[piece[at]],
-        "text_key": shard.text_key.to_numpy()[piece[at]],
-        "start": at + shift[piece[at]],
-        "windows": np.concatenate([to - from_, np.ones(len(spread), np.int64)]),
-        "anchor": shard.anchor.to_numpy()[piece[at]],
-        "hash": pd.array([None] * len(from_) + list(hashes), "Int64"),
+        "doc_id": shard.doc_id.astype("Int64").to_numpy()[piece[from_]],
+        "text_key": shard.text_key.to_numpy()[piece[from_]],
+        "start": from_ + shift[piece[from_]],
+        "windows": to - from_,
     })
 
 
+def _halves(row, length: int, gram: int) -> Iterator[tuple]:
+    """A run whose windows all hold bytes ``low`` to ``high`` of its piece, cut in two whose
+    windows share more: those that reach at least half of the missing bytes further to the
+    left, and the others, which reach further to the right. Yields doc_id, text_key, start,
+    windows, anchor, piece, low, high and the bytes shared."""
+    low, high, last = row.low, row.high, row.windows - 1
+    if high == 0:  # only the anchor is shared so far
+        grams = RollingHash(byte_values(row.piece[last:])).windows(gram)
+        low = last + int(np.argmin(mix(grams) & HIGH))
+        high = low + gram
+    missing = length - (high - low)
+    left = -(-missing // 2)
+    middle = min(last, low - left)
+    for first, end, a, b in ((0, middle, low - left, high), (max(0, middle + 1), last, low, high + missing - left + 1)):
+        if first <= end:
+            piece = row.piece[first : end + length]
+            yield row.doc_id, row.text_key, row.start + first, end - first + 1, row.anchor, piece, a - first, b - first, row.piece[a:b]
+
+
+def _dealt(pieces: DataFrame, length: int, gram: int) -> tuple[DataFrame, list[DataFrame]]:
+    """Different runs dealt so that no anchor has more text than a shard may hold, and
+    runs found to be repeated as a whole on the way. ``anchor`` becomes a hash of all that
+    the windows of a group share."""
+    place = ["doc_id", "text_key", "start", "windows"]
+    columns = "doc_id long, text_key long, start long, windows long, anchor long, piece binary, low int, high int, shared binary"
+
+    def halve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names = [c.split()[0] for c in columns.split(", ")]
+        for batch in batches:
+            batch["doc_id"] = batch.doc_id.astype("Int64")
+            yield pd.DataFrame([half for row in batch.itertuples() for half in _halves(row, length, gram)], columns=names).astype({"doc_id": "Int64"})
+
+    ready, copied = [], []
+    while True:
+        sizes = pieces.groupBy("anchor").agg(F.count("*").alias("n"), F.sum(F.octet_length("piece")).alias("bytes"))
+        sizes = passages.written(sizes.where("n > 1"), "suffixes")
+        large = sizes.where(F.col("bytes") > GROUP_BYTES).select("anchor")
+        fitting = sizes.where(F.col("bytes") <= GROUP_BYTES).select("anchor")
+        ready.append(pieces.join(fitting, "anchor", "left_semi").select(*place, "anchor", "piece"))
+        if large.isEmpty():
+            return reduce(DataFrame.unionByName, ready), copied
+        cut = pieces.join(broadcast_if_small(large), "anchor", "left_semi").select(*pieces.columns).mapInPandas(halve, columns)
+        halves = passages.written(cut.withColumn("anchor", F.xxhash64("anchor", "shared")).drop("shared"), "suffixes")
+        kinds = halves.groupBy("anchor", "piece").agg(F.count("*").alias("copies"), F.min(F.struct(*place, "low", "high")).alias("at"))
+        kinds = passages.written(kinds, "suffixes")
+        copied.append(halves.join(kinds.where("copies > 1").select("anchor", "piece"), ["anchor", "piece"], "left_semi").select(place))
+        pieces = kinds.select("at.doc_id", "at.text_key", "at.start", "at.windows", "anchor", "piece", "at.low", "at.high")
+
+
 def repeated_strings(docs: DataFrame, length: int) -> DataFrame:
     """doc_id, text_key, start, windows: runs of byte windows that also start
     elsewhere. ``docs`` comes from ``passages.keyed``."""
     encoded = lambda text: byte_values(text.encode())
-    runs = passages.repeated_runs(docs, encoded, length, min(ANCHOR_BYTES, length))
+    gram = min(ANCHOR_BYTES, length)
+    runs = passages.repeated_runs(docs, encoded, length, gram)
     place = F.struct("doc_id", "text_key", "start", "windows")
     kinds = passages.written(
         runs.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(place).alias("at"), F.first("mixed").alias("mixed")),
         "suffixes",
     )
     copied = runs.join(kinds.where("copies > 1").select("anchor", "content"), ["anchor", "content"], "left_semi")
-    parts = kinds.where("mixed").groupBy("anchor").agg(F.ceil(F.count("*") / SPREAD).alias("parts"))
-    compared = (
-        kinds.where("mixed").join(parts, "anchor")
-        .select("at.*", "anchor", "content", "parts", F.pmod(F.xxhash64("content"), "parts").alias("part"))
-    )
 
     def pieces(row) -> dict:
         data = row.text.encode()
-        found = {name: np.array([s[name] for s in row.spans], np.int64) for name in ("start", "windows", "anchor", "content", "parts", "part")}
+        found = {name: np.array([s[name] for s in row.spans], np.int64) for name in ("start", "windows", "anchor")}
         cut = np.empty(len(row.spans), object)
         cut[:] = [data[s : s + n - 1 + length] for s, n in zip(found["start"], found["windows"])]
         return found | {"piece": cut}
@@ -176,19 +214,12 @@ def repeated_strings(docs: DataFrame, length: int) -> DataFrame:
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return (_compare(shard, length) for shard in _shards(batches))
 
-    listed = passages.with_spans(docs, compared, "anchor", "content", "parts", "part").where("spans IS NOT NULL")
-    columns = "doc_id long, text_key long, start long, windows long, anchor long"
-    found = passages.written(
-        listed.mapInPandas(lambda batches: passages.per_document(batches, pieces), f"{columns}, content long, parts long, part long, piece binary")
-        .repartition("anchor", "part")
-        .sortWithinPartitions("anchor", "part", "content")
-        .mapInPandas(compare, f"{columns}, hash long"),
-        "suffixes",
-    )
-    spread = found.where("hash IS NOT NULL")
-    across = spread.join(spread.groupBy("anchor", "hash").count().where("count > 1"), ["anchor", "hash"], "left_semi")
-    plain = ["doc_id", "text_key", "start", "windows"]
-    return copied.select(plain).unionByName(found.where("hash IS NULL").select(plain)).unionByName(across.select(plain))
+    listed = passages.with_spans(docs, kinds.where("mixed").select("at.*", "anchor"), "anchor").where("spans IS NOT NULL")
+    columns = "doc_id long, text_key long, start long, windows long"
+    cut = passages.written(listed.mapInPandas(lambda batches: passages.per_document(batches, pieces), f"{columns}, anchor long, piece binary"), "suffixes")
+    groups, settled = _dealt(cut.select("*", F.lit(0).alias("low"), F.lit(0).alias("high")), length, gram)
+    found = groups.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(compare, columns)
+    return reduce(DataFrame.unionByName, [copied.select("doc_id", "text_key", "start", "windows"), passages.written(found, "suffixes"), *settled])
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:

@@ -39,9 +39,9 @@ def brute_force(rows: list[tuple], length: int) -> list[tuple]:
     return sorted(found, key=str)
 
 
-@pytest.mark.parametrize("spread", [1200, 3])
-def test_removal_matches_brute_force(spark, monkeypatch, spread):
-    monkeypatch.setattr(suffixes, "SPREAD", spread)
+@pytest.mark.parametrize("group", [suffixes.GROUP_BYTES, 90])
+def test_removal_matches_brute_force(spark, monkeypatch, group):
+    monkeypatch.setattr(suffixes, "GROUP_BYTES", group)
     monkeypatch.setattr(suffixes, "ANCHOR_BYTES", 6)
     rows = documents(8)
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, piece string")
