@@ -14,6 +14,7 @@ All steps are DataFrame expressions.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,16 +58,24 @@ def sketches(items: DataFrame, size: int, share: float) -> DataFrame:
 
 def find_items(docs: DataFrame, items: DataFrame, size: int = 5, share: float = 0.8) -> DataFrame:
     """doc_id, text_key, item_id, n_shingles, n_found, containment for every document that
-    holds at least ``share`` of the distinct ``size``-word shingles of an item.
+    holds at least ``share`` of the distinct ``size``-word shingles of an item. An item
+    of fewer words is one shingle: documents must hold all its words in a row.
 
     ``docs`` has doc_id and text, ``items`` item_id and text; other columns are
-    ignored. text_key is the XXH64 of the text, as rows may share a doc_id. Items of
-    fewer than ``size`` words, and NULL texts, are never found and hold nothing.
+    ignored. text_key is the XXH64 of the text, as rows may share a doc_id. Items
+    without words, and NULL texts, are never found and hold nothing.
     Repeated rows, of documents or items, are reported once; item_ids that share
     several texts once for each.
     """
     docs = keyed(docs)
     items = items.select("item_id", "text", F.xxhash64("item_id", "text").alias("item_key")).distinct()
+    words = F.size(_words(F.col("text")))
+    short = [r[0] for r in items.select(words.alias("n")).where((F.col("n") > 0) & (F.col("n") < size)).distinct().collect()]
+    return reduce(DataFrame.unionByName, [_holding(docs, items.where(words == n), n, share) for n in short], _holding(docs, items, size, share))
+
+
+def _holding(docs: DataFrame, items: DataFrame, size: int, share: float) -> DataFrame:
+    """What ``find_items`` finds of the items that have ``size`` words or more."""
     sketch = broadcast_if_small(written(sketches(items, size, share), "contamination"))
     hashes = docs.select("doc_id", "text_key", F.explode(shingle_hashes(F.col("text"), size)).alias("hash"))
     candidates = written(hashes.join(sketch, "hash").select("doc_id", "text_key", "item_key").distinct(), "contamination")
@@ -86,6 +95,7 @@ def find_items(docs: DataFrame, items: DataFrame, size: int = 5, share: float =
 
 
 def without_items(docs: DataFrame, items: DataFrame, size: int = 5, share: float = 0.8) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that hold no item."""
-    found = find_items(docs, items, size, share).select("doc_id", "text_key").distinct()
+    """The rows of ``docs``, with all their columns, that hold no item. Items of fewer than
+    ``size`` words don't count here, as clean documents use such phrases too."""
+    found = find_items(docs, items.where(F.size(_words(F.col("text"))) >= size), size, share).select("doc_id", "text_key").distinct()
     return join_documents(docs, broadcast_if_small(written(found, "contamination")), "left_anti")
