@@ -56,6 +56,14 @@ def test_links_connect_what_brute_force_connects(spark):
         assert {v: found.get(v, v) for v in values} == components(values, distance)
 
 
+def test_variants_of_few_fingerprints_are_not_broadcast(spark, capsys):
+    """64 rows come from each fingerprint, however small their table looks."""
+    points = spark.range(1000).select(F.xxhash64("id").alias("bits"))
+    simhash._shared_variants(points, 2).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_odd_rows(spark):
     rows = [(5, "a b c d", 1), (3, "a b c d", 2), (3, "a b c d", 2), (None, "a b c d", 3), (9, None, 4), (8, "", 5), (None, "z", 6)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, bits int")
